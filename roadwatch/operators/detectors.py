@@ -71,11 +71,11 @@ def session_extents(
     )
 
 
-def _traversals(
-    reports: DataFrame, first_seg: int, last_seg: int, gap_s: int, chunk_s: int
+def traversals_from_extents(
+    extents: DataFrame, first_seg: int = ZONE_FIRST_SEG, last_seg: int = ZONE_LAST_SEG
 ) -> DataFrame:
-    extents = zone_session_extents(reports, first_seg, last_seg, gap_s, chunk_s)
-    # Only the end segments are tested: the ones between may be missing.
+    """Sessions (with extremes) that touch both end segments: time1, time2,
+    vid, xway, dir, distance, duration.  Only the end segments are tested."""
     covering = extents.where(
         (F.col("seg_min") == F.lit(first_seg)) & (F.col("seg_max") == F.lit(last_seg))
     )
@@ -90,6 +90,32 @@ def _traversals(
     )
 
 
+def speeds_from_traversals(traversals: DataFrame) -> DataFrame:
+    """Traversals with mph (unrounded) and avg_spd (rounded to four decimals)."""
+    mph = traversal_mph(F.col("distance"), F.col("duration"))
+    return traversals.select(
+        "time1", "time2", "vid", "xway", "dir", mph.alias("mph")
+    ).withColumn("avg_spd", round_speed(F.col("mph")))
+
+
+def fines_from_extents(
+    extents: DataFrame,
+    first_seg: int = ZONE_FIRST_SEG,
+    last_seg: int = ZONE_LAST_SEG,
+    limit: float = AVG_SPEED_LIMIT,
+) -> DataFrame:
+    """Average-speed fines of sessions given with their extremes."""
+    speeds = speeds_from_traversals(traversals_from_extents(extents, first_seg, last_seg))
+    return speeds.where(F.col("mph") > F.lit(float(limit))).select(*AVG_SPEED_FINE_COLUMNS)
+
+
+def _traversals(
+    reports: DataFrame, first_seg: int, last_seg: int, gap_s: int, chunk_s: int
+) -> DataFrame:
+    extents = zone_session_extents(reports, first_seg, last_seg, gap_s, chunk_s)
+    return traversals_from_extents(extents, first_seg, last_seg)
+
+
 def zone_traversals(
     reports: DataFrame,
     first_seg: int = ZONE_FIRST_SEG,
@@ -111,11 +137,7 @@ def traversal_speed(
 ) -> DataFrame:
     """Every traversal with its speed: time1, time2, vid, xway, dir, mph
     (unrounded) and avg_spd (rounded to four decimals)."""
-    traversals = _traversals(reports, first_seg, last_seg, gap_s, chunk_s)
-    mph = traversal_mph(F.col("distance"), F.col("duration"))
-    return traversals.select(
-        "time1", "time2", "vid", "xway", "dir", mph.alias("mph")
-    ).withColumn("avg_spd", round_speed(F.col("mph")))
+    return speeds_from_traversals(_traversals(reports, first_seg, last_seg, gap_s, chunk_s))
 
 
 def avg_speed_fines(
@@ -131,8 +153,8 @@ def avg_speed_fines(
 
     Each session is judged on its own, so one vehicle can be fined twice.
     """
-    speeds = traversal_speed(reports, first_seg, last_seg, gap_s, chunk_s)
-    return speeds.where(F.col("mph") > F.lit(float(limit))).select(*AVG_SPEED_FINE_COLUMNS)
+    extents = zone_session_extents(reports, first_seg, last_seg, gap_s, chunk_s)
+    return fines_from_extents(extents, first_seg, last_seg, limit)
 
 
 def stop_windows(
