@@ -13,7 +13,7 @@ from roadwatch.plans import jobs
 from roadwatch.schema import SPEED_FINE_DDL
 from roadwatch.sources.csv_sink import read_csv, write_csv
 from roadwatch.sources.ingest import ingest_reports as strict_ingest
-from roadwatch.sources.ingest import ingest_with_quarantine
+from roadwatch.sources.ingest import read_ingested_reports, write_ingest
 from roadwatch.sources.storage import new_work_dir
 from roadwatch.sources.tables import read_table
 
@@ -117,11 +117,8 @@ def ingest_reports_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest that keeps going: writes the typed reports and the quarantine
     of bad lines, and returns the typed reports."""
     target = new_work_dir(spark, "ingest")
-    lines = read_table(spark, data_dir, "report_lines")
-    typed, quarantine = ingest_with_quarantine(lines)
-    typed.write.parquet(f"{target}/reports")
-    quarantine.write.parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/reports")
+    write_ingest(read_table(spark, data_dir, "report_lines"), target)
+    return read_ingested_reports(spark, target)
 
 
 def accidents_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ Both are plain column expressions over the line column, so the scan of the
 lines, the validation and the conversion run in one code-generated stage.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.parsing import is_good_line, report_fields
@@ -61,6 +61,45 @@ def ingest_with_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good_reports(classified), bad_lines(classified)
 
 
+def ingest_rows(lines: DataFrame, passthrough: Column | None = None) -> DataFrame:
+    """One row per line for a single-pass ingest table: line_id, file_id,
+    line_no, line (kept for quarantined lines only), the eight report values
+    (good lines only) and ``quarantined``.
+
+    ``passthrough`` marks control rows that are neither reports nor
+    quarantined; they get ``marker = true``.
+    """
+    good = is_good_line(F.col("line"))
+    marker = passthrough if passthrough is not None else F.lit(False)
+    bad = ~good & ~marker
+    typed = [F.when(good, v).alias(c) for v, c in zip(report_fields(F.col("line")), REPORT_COLUMNS)]
+    return lines.select(
+        "line_id",
+        "file_id",
+        "line_no",
+        F.when(bad, F.col("line")).alias("line"),
+        marker.alias("marker"),
+        *typed,
+        bad.alias("quarantined"),
+    )
+
+
+def write_ingest(lines: DataFrame, target: str) -> None:
+    """Validate every line once and write typed reports and quarantined lines
+    side by side under ``target`` (partition ``quarantined``)."""
+    ingest_rows(lines).write.mode("overwrite").partitionBy("quarantined").parquet(target)
+
+
+def read_ingested_reports(spark: SparkSession, target: str) -> DataFrame:
+    """The typed reports of an ingest table: line_id and the report columns."""
+    return spark.read.parquet(target).where(~F.col("quarantined")).select("line_id", *REPORT_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """The quarantined lines of an ingest table, unchanged."""
+    return spark.read.parquet(target).where(F.col("quarantined")).select(*QUARANTINE_COLUMNS)
+
+
 def reports_only(typed: DataFrame) -> DataFrame:
     """Typed reports without their line ids."""
     return typed.select(*REPORT_COLUMNS)

@@ -28,8 +28,8 @@ from roadwatch.defaults import (
     ZONE_LAST_SEG,
 )
 from roadwatch.functions.eventtime import event_timestamp
-from roadwatch.functions.parsing import is_good_line, report_fields
 from roadwatch.operators.detectors import fines_from_extents
+from roadwatch.sources.ingest import ingest_rows
 from roadwatch.schema import (
     ACCIDENT_COLUMNS,
     ACCIDENTS,
@@ -56,18 +56,7 @@ WATERMARK_DELAY = "1 millisecond"
 def bronze_rows(lines: DataFrame) -> DataFrame:
     """Lines classified for the bronze table: typed values for good lines,
     the raw line for quarantined ones, and the end marker passed through."""
-    marker = is_marker()
-    good = is_good_line(F.col("line"))
-    typed = [F.when(good, v).alias(c) for v, c in zip(report_fields(F.col("line")), REPORT_COLUMNS)]
-    return lines.select(
-        "line_id",
-        "file_id",
-        "line_no",
-        F.when(~good & ~marker, F.col("line")).alias("line"),
-        marker.alias("marker"),
-        *typed,
-        (~good & ~marker).alias("quarantined"),
-    )
+    return ingest_rows(lines, passthrough=is_marker())
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
