@@ -92,12 +92,14 @@ def write_ingest(lines: DataFrame, target: str) -> None:
 
 def read_ingested_reports(spark: SparkSession, target: str) -> DataFrame:
     """The typed reports of an ingest table: line_id and the report columns."""
-    return spark.read.parquet(target).where(~F.col("quarantined")).select("line_id", *REPORT_COLUMNS)
+    quarantined = F.col("quarantined").cast("boolean")
+    return spark.read.parquet(target).where(~quarantined).select("line_id", *REPORT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """The quarantined lines of an ingest table, unchanged."""
-    return spark.read.parquet(target).where(F.col("quarantined")).select(*QUARANTINE_COLUMNS)
+    quarantined = F.col("quarantined").cast("boolean")
+    return spark.read.parquet(target).where(quarantined).select(*QUARANTINE_COLUMNS)
 
 
 def reports_only(typed: DataFrame) -> DataFrame:

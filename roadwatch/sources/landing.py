@@ -24,11 +24,7 @@ def scan_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     empty files give no rows.
     """
     root = _path_part(folder)
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(folder)
-    )
+    raw = spark.read.option("recursiveFileLookup", "true").text(folder, lineSep="\n")
     relative = F.regexp_replace(
         F.col("_metadata.file_path"), "^.*?\\Q" + root + "\\E/", ""
     )
@@ -44,7 +40,7 @@ def scan_landing_numbered(spark: SparkSession, folder: str) -> DataFrame:
     rather than opening an empty one; an empty file gives no rows.
     """
     root = _path_part(folder)
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder)
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
     text = F.col("value")
     body = F.when(text.endswith("\n"), F.expr("substr(value, 1, length(value) - 1)")).otherwise(text)
     pieces = F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(
