@@ -97,14 +97,18 @@ def zone_session_stream(
     first_seg: int = ZONE_FIRST_SEG,
     last_seg: int = ZONE_LAST_SEG,
     gap_s: int = SESSION_GAP_S,
+    window_lateness: bool = False,
 ) -> DataFrame:
-    """Closed zone sessions with their extremes, each emitted once."""
+    """Closed zone sessions with their extremes, each emitted once.
+
+    ``window_lateness`` switches to the rule of a classic event-time session
+    window (see :func:`roadwatch.streaming.state.session_step`)."""
     return (
         _zone(reports, first_seg, last_seg)
         .select("vid", "xway", "dir", "marker", "time", "pos", "seg", "ts")
         .groupBy("vid", "xway", "dir", "marker")
         .applyInPandasWithState(
-            st.session_step(gap_s),
+            st.session_step(gap_s, window_lateness),
             st.SESSION_OUTPUT,
             st.SESSION_STATE,
             "append",
@@ -163,18 +167,29 @@ def late_report_stream(reports: DataFrame, rule: str) -> DataFrame:
     return late.select(F.lit(rule).alias("query"), "line_id", "time", "watermark")
 
 
+def window_rule_avg_speed_fine_stream(reports: DataFrame) -> DataFrame:
+    """Average-speed fines as a classic event-time session-window job yields
+    them on out-of-order arrival: a report is dropped only when its session
+    window has already ended, and a session fires as soon as the largest
+    earlier time reaches its end, so a report arriving later opens a new one."""
+    sessions = zone_session_stream(reports, window_lateness=True)
+    return fines_from_extents(sessions)
+
+
 def zone_session_counts(reports: DataFrame) -> DataFrame:
     """Closed zone sessions: time1, time2, vid, xway, dir, n_reports."""
     return zone_session_stream(reports).select("time1", "time2", "vid", "xway", "dir", "n_reports")
 
 
 ZONE_SESSIONS = "zonesessions"
+WINDOW_RULE_AVG_SPEED_FINES = "avgspeedfines-windowrule"
 
 RESULT_STREAMS = {
     SPEED_FINES: speed_fine_stream,
     AVG_SPEED_FINES: avg_speed_fine_stream,
     ACCIDENTS: accident_stream,
     ZONE_SESSIONS: zone_session_counts,
+    WINDOW_RULE_AVG_SPEED_FINES: window_rule_avg_speed_fine_stream,
 }
 
 

@@ -42,26 +42,41 @@ SESSION_OUTPUT = (
 SESSION_STATE = "sessions string"
 
 
-def session_step(gap_s: int):
+def session_step(gap_s: int, window_lateness: bool = False):
     """State function closing gap-separated sessions per (vid, xway, dir, marker).
 
     State: the key's open sessions as [t_min, t_max, p_min, p_max, s_min,
-    s_max, n].  New reports below ``M`` are late and dropped; the rest merge
-    with the open sessions.  A session is emitted once no report that is not
-    late can reach it any more (``M > t_max + gap_s``), on new data or on the
-    event-time timeout set for the earliest such moment.
+    s_max, n].  By default new reports below ``M`` are late and dropped; the
+    rest merge with the open sessions, and a session is emitted once no report
+    that is not late can reach it any more (``M > t_max + gap_s``).
+
+    With ``window_lateness`` the rule is that of a classic event-time session
+    window: a report is late only when its own session window has ended
+    (``time + gap_s <= M``), and a session fires as soon as ``M`` reaches its
+    end (``M >= t_max + gap_s``); a report arriving after that starts a new
+    session.  Emission happens on new data or on the event-time timeout set
+    for the earliest closing moment.
     """
+    late_after_s = gap_s if window_lateness else 0
+    slack_ms = 1 if window_lateness else 0
+
+    def closes_at(t_max: int) -> int:
+        return _deadline_ms(t_max + gap_s) - slack_ms
 
     def step(key, pdfs, state):
         vid, xway, direction, marker = key
         watermark = state.getCurrentWatermarkMs()
-        sessions = json.loads(state.get[0]) if state.exists else []
+        saved = json.loads(state.get[0]) if state.exists else []
+        # Sessions that closed before this batch are emitted as they are, so
+        # that reports arriving now cannot join them.
+        closed = [x for x in saved if watermark >= closes_at(x[1])]
+        sessions = [x for x in saved if watermark < closes_at(x[1])]
         if not state.hasTimedOut:
             batch = _frames(pdfs)
             if batch is not None and not marker:
                 if watermark > 0:
-                    keep = (batch["time"].astype("int64") + OFFSET_S) * 1000 > watermark
-                    batch = batch[keep]
+                    limit = (batch["time"].astype("int64") + late_after_s + OFFSET_S) * 1000
+                    batch = batch[limit - slack_ms > watermark]
                 for t, p, s in zip(batch["time"], batch["pos"], batch["seg"]):
                     t, p, s = int(t), int(p), int(s)
                     sessions.append([t, t, p, p, s, s, 1])
@@ -78,11 +93,11 @@ def session_step(gap_s: int):
                 last[6] += sess[6]
             else:
                 merged.append(list(sess))
-        closed = [x for x in merged if watermark >= _deadline_ms(x[1] + gap_s)]
-        still_open = [x for x in merged if watermark < _deadline_ms(x[1] + gap_s)]
+        closed += [x for x in merged if watermark >= closes_at(x[1])]
+        still_open = [x for x in merged if watermark < closes_at(x[1])]
         if still_open:
             state.update((json.dumps(still_open),))
-            state.setTimeoutTimestamp(min(_deadline_ms(x[1] + gap_s) for x in still_open) - 1)
+            state.setTimeoutTimestamp(min(closes_at(x[1]) for x in still_open) - 1)
         elif state.exists:
             state.remove()
         if closed:

@@ -78,3 +78,35 @@ def test_first_upload_is_never_late_and_speed_drops_nothing(spark, scratch):
     ])
     assert got["accidents"] == [(0, 90, 32, 2, 10, 1, 53000), (30, 120, 32, 2, 10, 1, 53000)]
     assert got["speedfines"] == [(-8, 5, 0, 10, 0, 96), (-7, 5, 0, 10, 0, 95)]
+
+
+def _run_window_rule(spark, scratch, uploads):
+    landing = os.path.join(scratch, "landing")
+    _land(landing, uploads)
+    out = os.path.join(scratch, "out")
+    name = jobs.WINDOW_RULE_AVG_SPEED_FINES
+    paths = jobs.run_stream_job(spark, landing, os.path.join(scratch, "job"), out,
+                                results=[name], finish=True)
+    return sorted(tuple(r) for r in read_csv(spark, paths[name], AVG_SPEED_FINE_DDL).collect())
+
+
+def test_window_rule_keeps_reports_whose_window_is_open(spark, scratch):
+    # 1000 arrives first; the pass at 900..930 arrives later but its windows
+    # [t, t + 120) end after 1000, so it still counts; 30..60 does not.
+    got = _run_window_rule(spark, scratch, [
+        ["1000,98,70,5,1,0,53,280000"],
+        ["30,22,70,0,1,0,52,275000", "60,22,70,0,1,0,56,300000",
+         "900,23,70,0,1,0,52,275000", "930,23,70,0,1,0,56,300000"],
+    ])
+    assert [r[2] for r in got] == [23]
+
+
+def test_window_rule_fired_session_is_not_reopened(spark, scratch):
+    # The first half of a pass fires once 150 arrives (30 + 120 <= 150); its
+    # second half at 150 arrives afterwards and opens a new session.
+    got = _run_window_rule(spark, scratch, [
+        ["30,11,70,0,1,0,52,274560"],
+        ["150,99,70,5,1,0,53,280000"],
+        ["150,11,70,0,2,0,56,296000"],
+    ])
+    assert got == []
