@@ -61,13 +61,16 @@ def ingest_with_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good_reports(classified), bad_lines(classified)
 
 
-def ingest_rows(lines: DataFrame, passthrough: Column | None = None) -> DataFrame:
+def ingest_rows(
+    lines: DataFrame, passthrough: Column | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per line for a single-pass ingest table: line_id, file_id,
     line_no, line (kept for quarantined lines only), the eight report values
     (good lines only) and ``quarantined``.
 
     ``passthrough`` marks control rows that are neither reports nor
-    quarantined; they get ``marker = true``.
+    quarantined; they get ``marker = true``.  Columns named in ``keep``
+    (a file path, say) are carried along.
     """
     good = is_good_line(F.col("line"))
     marker = passthrough if passthrough is not None else F.lit(False)
@@ -76,6 +79,7 @@ def ingest_rows(lines: DataFrame, passthrough: Column | None = None) -> DataFram
     return lines.select(
         "line_id",
         "file_id",
+        *keep,
         "line_no",
         F.when(bad, F.col("line")).alias("line"),
         marker.alias("marker"),
