@@ -13,6 +13,8 @@ from roadwatch.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    repeated_bytes,
+    repeated_words,
     sharding,
 )
 from roadwatch.sources.tables import read_table
@@ -89,3 +91,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight shards of near-equal bytes, numbered in each."""
     found = sharding.kd_tree_shards(read_table(spark, data_dir, "documents"), shards=8)
     return found.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def without_known_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 13-word windows of earlier ones."""
+    return repeated_words.remove_known_words(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 200-byte strings found elsewhere."""
+    return repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, "documents")).drop("kept")
