@@ -9,9 +9,8 @@ hashed.
 Texts never cross the network.  The groups left after the second step reach
 the scan as a table of at most ``2 ** FILTER_BITS`` hash buckets, a size that
 does not depend on the data; a document in a bucket by chance is merely hashed
-without need.  Rows are exchanged as ids and hashes, so a group of any size is
-counted by partial aggregation, and the join that tells its members the result
-can be split by adaptive execution.
+without need.  Rows are exchanged as ids and hashes: groups are counted by
+partial aggregation, and the largest ones' results are sent to their members.
 
 Of each group the row with the most code points stays, then the one with the
 smallest ``doc_id``; a null id comes last.  Rows repeated under one id count
@@ -21,6 +20,9 @@ each time and share the outcome.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.llm.hot_keys import join_group_facts
+from roadwatch.sources.storage import shared_dir
+
 WHITESPACE = " \t\n\x0b\x0c\r"
 PREFIX_CHARS = 256
 FILTER_BITS = 17
@@ -40,6 +42,7 @@ def exact_duplicates(docs: DataFrame, digest: bool = False) -> DataFrame:
     With ``digest`` the SHA-256 of every normalised text is added, which means
     hashing documents without copies too.
     """
+    shared_dir(docs.sparkSession)
     text = docs.select(
         "doc_id",
         normalised(F.col("text")).alias("content"),
@@ -69,7 +72,7 @@ def exact_duplicates(docs: DataFrame, digest: bool = False) -> DataFrame:
         "n_chars",
         F.when(F.col("left"), full).alias("full_hash"),
         *([full.alias("text_sha256")] if digest else []),
-    )
+    ).checkpoint()
     best = F.struct(F.col("n_chars"), -F.col("doc_id"))
     groups = (
         hashed.where("full_hash IS NOT NULL")
@@ -77,7 +80,7 @@ def exact_duplicates(docs: DataFrame, digest: bool = False) -> DataFrame:
         .agg(F.max_by("doc_id", best).alias("first_id"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    found = hashed.join(groups, "full_hash", "left")
+    found = join_group_facts(hashed, groups, "full_hash", size="n")
     keep_id = F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
     return found.select(
         "doc_id",

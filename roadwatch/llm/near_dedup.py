@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.components import connected_components
+from roadwatch.llm.hot_keys import join_group_facts
 from roadwatch.sources.storage import shared_dir
 
 WORDS = 4
@@ -141,11 +142,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, radius: int = RADIUS) -
     """``doc_id, fingerprint, component_id`` for every document."""
     shared_dir(docs.sparkSession)
     marked = fingerprints(docs, words).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = marked.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    )
     parts = connected_components(fingerprint_links(distinct, radius))
     placed = distinct.join(parts, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+        "fingerprint", "first_id", "copies", F.coalesce("component", "fingerprint").alias("component")
     )
     groups = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(groups, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = placed.join(groups, "component").select("fingerprint", "copies", "component_id")
+    found = join_group_facts(marked, named.checkpoint(), "fingerprint", size="copies")
+    return found.select("doc_id", "fingerprint", "component_id")

@@ -242,7 +242,7 @@ def shared_windows(
         if found:
             yield pd.DataFrame(dict(zip(("row_id", "cut"), map(np.concatenate, zip(*found)))))
 
-    fetched = texts.join(judged.select("row_id", "open"), "row_id", "left").select("row_id", "text", "open")
+    fetched = texts.join(judged.select("row_id", "open"), "row_id", "left").select(*docs.columns, "open")
     more = (
         fetched.mapInPandas(cut_out, "key long, row_id long, first long, windows long, content binary")
         .repartition(parts, "key")
