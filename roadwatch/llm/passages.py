@@ -180,7 +180,8 @@ def shared_windows(
     same = Window.partitionBy("key", "content").orderBy("row_id")
     repeated = F.coalesce(F.lag("content").over(by_anchor) == F.col("content"), F.lit(False))
     if earlier_only:
-        cut = F.first("row_id").over(same) < F.col("row_id")
+        # The first row keeps every place that has the stretch for comparison.
+        cut = repeated = F.first("row_id").over(same) < F.col("row_id")
     else:
         cut = repeated | F.coalesce(F.lead("content").over(by_anchor) == F.col("content"), F.lit(False))
     several = F.first("content").over(whole) != F.last("content").over(whole)
