@@ -111,6 +111,28 @@ def stretches(hasher: Hasher, units: np.ndarray, length: int, anchor: int) -> It
         yield hashes[at], hasher.between(sums, first, last + length), at + base, first + base, last + base
 
 
+def _settled(
+    key: np.ndarray, content: np.ndarray, row_id: np.ndarray, place: np.ndarray, earlier_only: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Settle stretches that repeat within a batch before they are exchanged.
+
+    Windows known to be cut get the complement of their place.  Of equal
+    stretches, one stays under its anchor and the others are dealt out anywhere,
+    so a passage in every document puts a row per batch under its anchor.
+    """
+    order = np.lexsort((row_id, content))
+    new = np.concatenate([[True], content[order][1:] != content[order][:-1]])
+    run = np.cumsum(new) - 1
+    first = row_id[order][new][run]
+    settled, cut = np.empty(len(key), bool), np.empty(len(key), bool)
+    if earlier_only:
+        settled[order] = cut[order] = row_id[order] > first
+    else:
+        settled[order], cut[order] = ~new, np.bincount(run)[run] > 1
+    anywhere = (content ^ place.astype(np.uint64)) * np.uint64(_BASE) + row_id.astype(np.uint64)
+    return np.where(settled, anywhere, key), np.where(cut, ~place, place)
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """``doc_id, row_id, text`` with an id for every row."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -168,6 +190,7 @@ def shared_windows(
                     found.append((key, content, np.full(len(key), row_id), place))
             if found:
                 key, content, row_id, place = map(np.concatenate, zip(*found))
+                key, place = _settled(key, content, row_id, place, earlier_only)
                 yield pd.DataFrame(
                     {"key": key.view(np.int64), "content": content.view(np.int64), "row_id": row_id, "place": place}
                 )
@@ -176,6 +199,10 @@ def shared_windows(
         find, "key long, content long, row_id long, place long"
     )
     by_anchor = Window.partitionBy("key").orderBy("content", "row_id")
+    known = F.col("place") < 0
+    rows = rows.withColumn("known", known).withColumn(
+        "place", F.when(known, F.bitwise_not(F.col("place"))).otherwise(F.col("place"))
+    )
     whole = by_anchor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same = Window.partitionBy("key", "content").orderBy("row_id")
     repeated = F.coalesce(F.lag("content").over(by_anchor) == F.col("content"), F.lit(False))
@@ -189,7 +216,7 @@ def shared_windows(
     first = F.shiftright("place", 2 * _MORE) - F.shiftright("place", _MORE).bitwiseAND(F.lit(mask))
     packed = F.shiftleft(first, _MORE).bitwiseOR(F.col("place").bitwiseAND(F.lit(mask)))
     judged = (
-        rows.select("*", cut.alias("cut"), (several & ~repeated).alias("open"))
+        rows.select("*", (F.col("known") | cut).alias("cut"), (several & ~repeated).alias("open"))
         .where("cut OR open")
         .groupBy("row_id")
         .agg(
