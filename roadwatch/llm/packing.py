@@ -10,14 +10,14 @@ document ends with the separator id, so null and empty texts give one piece of
 one token.  Repeated rows are packed once each.
 """
 
-import os
-import re
+import json
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,53 +29,35 @@ OPEN_WINDOWS = 64
 SEPARATOR = 0
 #: Leftover pieces that one task packs.
 LEFTOVERS = 20_000
-#: Words whose ids a task remembers at most.
-REMEMBERED = 400_000
+#: How byte-level BPE splits a text before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECE_DDL = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, open boolean"
 )
 COLUMNS = [field.split()[0] for field in PIECE_DDL.split(", ")]
-_UNSAFE_SPLIT = re.compile(r"\s ")
 
 
-class WordTokenizer:
-    """A byte-level BPE tokenizer that remembers the ids of words.
+def byte_level_encoding(definition: str) -> tiktoken.Encoding:
+    """The encoder for a byte-level BPE vocabulary in ``tokenizers`` JSON form.
 
-    The vocabulary never joins text across the start of white space, so a text
-    can be encoded piece by piece between spaces, unless a space follows other
-    white space; then it is encoded whole.
+    Its ids equal that library's, at several times the speed.  Special tokens
+    are left out, so their names in a text are ordinary text.
     """
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
-
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        for text in texts:
-            if _UNSAFE_SPLIT.search(text):
-                yield from self._encode([text])
-                continue
-            first, *words = text.split(" ")
-            missing = list({word for word in words if word not in self.known})
-            if missing:
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                    missing = list(set(words))
-                self.known.update(zip(missing, self._encode([" " + word for word in missing])))
-            yield (self._encode([first])[0] if first else b"") + b"".join(
-                map(self.known.__getitem__, words)
-            )
+    # Bytes that print stand for themselves; the others are moved past 255.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    moved = [byte for byte in range(256) if byte not in plain]
+    byte_of = {chr(byte): byte for byte in plain}
+    byte_of |= {chr(256 + at): byte for at, byte in enumerate(moved)}
+    parts = json.loads(definition)
+    special = {token["content"] for token in parts["added_tokens"]}
+    ranks = {
+        bytes(byte_of[char] for char in token): number
+        for token, number in parts["model"]["vocab"].items()
+        if token not in special
+    }
+    return tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
 def pack(
@@ -147,14 +129,15 @@ def pack_documents(
             yield doc_id, start, len(part) // 4, zlib.crc32(part), total
 
     def pack_texts(batches):
-        tokenizer = WordTokenizer(definition.value)
+        encoding = byte_level_encoding(definition.value)
         separator = np.array([SEPARATOR], "<u4").tobytes()
 
         def pieces():
             for batch in batches:
                 ids = batch["doc_id"].astype("Int64")
-                for doc_id, data in zip(ids, tokenizer.encode(batch["text"].fillna(""))):
-                    yield from cut(doc_id, data + separator)
+                for doc_id, text in zip(ids, batch["text"].fillna("")):
+                    found = encoding.encode_to_numpy(text, disallowed_special=())
+                    yield from cut(doc_id, found.astype("<u4").tobytes() + separator)
 
         yield from _rows(pack(pieces(), window, open_windows, last=False), last=False)
 
