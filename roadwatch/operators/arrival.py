@@ -9,8 +9,7 @@ differ from those of :func:`roadwatch.operators.detectors.accidents`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.defaults import STOP_REPORTS, STOP_SPAN_S, TIME_CHUNK_S
-from roadwatch.functions.eventtime import time_chunk
+from roadwatch.defaults import STOP_REPORTS, STOP_SPAN_S
 from roadwatch.operators.detectors import SPOT_KEY
 from roadwatch.operators.trailing import trailing_windows
 from roadwatch.schema import ACCIDENT_COLUMNS
@@ -37,7 +36,6 @@ def accidents_arrival_order(
     files: DataFrame,
     n: int = STOP_REPORTS,
     span_s: int = STOP_SPAN_S,
-    chunk_s: int = TIME_CHUNK_S,
 ) -> DataFrame:
     """Accident alerts with count windows taken in arrival order.
 
@@ -51,14 +49,7 @@ def accidents_arrival_order(
         .where(F.col("spd") == F.lit(0))
         .select("time", *SPOT_KEY, *ARRIVAL_ORDER)
     )
-    arrival_second = F.unix_micros(F.col("modified_at")) / F.lit(1_000_000)
-    windows = trailing_windows(
-        stopped,
-        key=SPOT_KEY,
-        order=ARRIVAL_ORDER,
-        chunk=time_chunk(arrival_second, chunk_s),
-        n=n,
-    )
+    windows = trailing_windows(stopped, key=SPOT_KEY, order=ARRIVAL_ORDER, n=n)
     full = windows.where(
         (F.col("n") == F.lit(n))
         & (F.col("time_max").cast("long") - F.col("time_min").cast("long") == F.lit(span_s))

@@ -11,7 +11,7 @@ Every function takes and returns DataFrames, so it runs on any source
 (Parquet tables, parsed text) and composes with other DataFrame code.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.defaults import (
@@ -24,7 +24,6 @@ from roadwatch.defaults import (
     ZONE_FIRST_SEG,
     ZONE_LAST_SEG,
 )
-from roadwatch.functions.eventtime import time_chunk
 from roadwatch.functions.integers import int_difference
 from roadwatch.functions.speed import round_speed, traversal_mph
 from roadwatch.operators.filters import filter_speeding, filter_stopped
@@ -157,9 +156,7 @@ def avg_speed_fines(
     return fines_from_extents(extents, first_seg, last_seg, limit)
 
 
-def stop_windows(
-    reports: DataFrame, n: int = STOP_REPORTS, chunk_s: int = TIME_CHUNK_S
-) -> DataFrame:
+def stop_windows(reports: DataFrame, n: int = STOP_REPORTS) -> DataFrame:
     """For every stopped report, its trailing window of up to ``n`` stopped
     reports at the same vehicle and spot (lane not included), in time order.
 
@@ -168,13 +165,7 @@ def stop_windows(
     window places of their own.
     """
     stopped = filter_stopped(reports).select("time", *SPOT_KEY)
-    windows = trailing_windows(
-        stopped,
-        key=SPOT_KEY,
-        order=["time"],
-        chunk=time_chunk(F.col("time"), chunk_s),
-        n=n,
-    )
+    windows = trailing_windows(stopped, key=SPOT_KEY, order=["time"], n=n)
     return windows.select(
         "time", "vid", "xway", "dir", "seg", "pos", "n",
         F.col("time_min").alias("time1"), F.col("time").alias("time2"),
@@ -185,7 +176,6 @@ def accidents(
     reports: DataFrame,
     n: int = STOP_REPORTS,
     span_s: int = STOP_SPAN_S,
-    chunk_s: int = TIME_CHUNK_S,
 ) -> DataFrame:
     """One alert per full window of ``n`` consecutive stopped reports at one
     spot whose first and last times are exactly ``span_s`` apart.
@@ -194,7 +184,7 @@ def accidents(
     alerts; the spacing inside a window is not tested.  Columns: time1, time2,
     vid, xway, seg, dir, pos.
     """
-    windows = stop_windows(reports, n, chunk_s)
+    windows = stop_windows(reports, n)
     full = windows.where(
         (F.col("n") == F.lit(n))
         & (F.col("time2").cast("long") - F.col("time1").cast("long") == F.lit(span_s))
@@ -202,6 +192,31 @@ def accidents(
     return full.select(*ACCIDENT_COLUMNS)
 
 
+def accident_incidents(
+    reports: DataFrame, n: int = STOP_REPORTS, span_s: int = STOP_SPAN_S
+) -> DataFrame:
+    """One row per accident: alerts of one vehicle at one spot whose spans,
+    both ends included, share a second directly or through others.
+
+    Columns: time1 and time2 (first and last second of the incident), vid, xway,
+    seg, dir, pos, n_alerts.  Identical alerts count each time.
+    """
+    spot = Window.partitionBy(*SPOT_KEY).orderBy("time1", "time2")
+    before = F.max("time2").over(spot.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce((F.col("time1") > before).cast("int"), F.lit(1))
+    alerts = accidents(reports, n, span_s).withColumn("opens", opens)
+    return (
+        alerts.withColumn("incident", F.sum("opens").over(spot))
+        .groupBy(*SPOT_KEY, "incident")
+        .agg(
+            F.min("time1").alias("time1"),
+            F.max("time2").alias("time2"),
+            F.count(F.lit(1)).alias("n_alerts"),
+        )
+        .select(*ACCIDENT_COLUMNS, "n_alerts")
+    )
+
+
 
 # DuckDB statements over a ``position_reports`` view stating each result.
 

@@ -8,7 +8,7 @@ DataFrame.  They are thin: the work is in :mod:`roadwatch.operators`,
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.operators import arrival, detectors, filters
+from roadwatch.operators import arrival, detectors, filters, uploads
 from roadwatch.plans import jobs
 from roadwatch.schema import SPEED_FINE_DDL
 from roadwatch.sources.csv_sink import read_csv, write_csv
@@ -126,3 +126,23 @@ def accidents_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival.accidents_arrival_order(
         read_table(spark, data_dir, "report_lines"), read_table(spark, data_dir, "report_files")
     )
+
+
+def accident_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per accident, with the number of alerts it caused."""
+    return detectors.accident_incidents(_reports(spark, data_dir))
+
+
+def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads that repeat an earlier upload, so nobody is fined twice."""
+    return uploads.repeated_uploads(
+        read_table(spark, data_dir, "report_lines"), read_table(spark, data_dir, "report_files")
+    )
+
+
+def write_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three results delivered twice as one CSV file each, the second run
+    replacing the first's files; returns the lines they hold."""
+    out_dir = new_work_dir(spark, "result-files")
+    jobs.write_result_files(spark, _reports(spark, data_dir), out_dir)
+    return jobs.write_result_files(spark, _reports(spark, data_dir), out_dir)

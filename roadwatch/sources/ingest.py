@@ -11,26 +11,31 @@ Both are plain column expressions over the line column, so the scan of the
 lines, the validation and the conversion run in one code-generated stage.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadwatch.functions.parsing import is_good_line, report_fields
 from roadwatch.schema import QUARANTINE_COLUMNS, REPORT_COLUMNS
 
+INGEST_SCHEMA = (
+    "line_id long, file_id long, line_no int, line string, marker boolean, "
+    + ", ".join(f"{column} int" for column in REPORT_COLUMNS)
+    + ", quarantined boolean"
+)
+
 
 def ingest_reports(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Strict ingest: the eight report columns of every line, or an error.
 
-    The validation guards the split line from which every output column is
-    derived, so no column pruning or filter placement can skip it: any
-    action over any column of the result fails on the first bad line.
+    The check stands in a filter, so it runs even for an action that reads no
+    column, such as a count.
     """
     line = F.col(line_col)
     where = F.col("line_id").cast("string") if "line_id" in lines.columns else F.lit("?")
-    guarded = F.when(is_good_line(line), line).otherwise(
-        F.raise_error(F.concat(F.lit("malformed report line "), where, F.lit(": "), line))
-    )
-    return lines.select(*report_fields(guarded))
+    error = F.raise_error(F.concat(F.lit("malformed report line "), where, F.lit(": "), line))
+    checked = F.when(is_good_line(line), F.lit(True)).otherwise(error.cast("boolean"))
+    return lines.where(checked).select(*report_fields(line))
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -61,20 +66,16 @@ def ingest_with_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good_reports(classified), bad_lines(classified)
 
 
-def ingest_rows(
-    lines: DataFrame, passthrough: Column | None = None, keep: tuple[str, ...] = ()
-) -> DataFrame:
+def ingest_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per line for a single-pass ingest table: line_id, file_id,
     line_no, line (kept for quarantined lines only), the eight report values
     (good lines only) and ``quarantined``.
 
-    ``passthrough`` marks control rows that are neither reports nor
-    quarantined; they get ``marker = true``.  Columns named in ``keep``
-    (a file path, say) are carried along.
+    Columns named in ``keep`` (a file path, say) are carried along.  ``marker``
+    is false on every line; streaming jobs set it on a row of their own.
     """
     good = is_good_line(F.col("line"))
-    marker = passthrough if passthrough is not None else F.lit(False)
-    bad = ~good & ~marker
+    bad = ~good
     typed = [F.when(good, v).alias(c) for v, c in zip(report_fields(F.col("line")), REPORT_COLUMNS)]
     return lines.select(
         "line_id",
@@ -82,7 +83,7 @@ def ingest_rows(
         *keep,
         "line_no",
         F.when(bad, F.col("line")).alias("line"),
-        marker.alias("marker"),
+        F.lit(False).alias("marker"),
         *typed,
         bad.alias("quarantined"),
     )
@@ -94,21 +95,19 @@ def write_ingest(lines: DataFrame, target: str) -> None:
     ingest_rows(lines).write.mode("overwrite").partitionBy("quarantined").parquet(target)
 
 
+def read_ingest(spark: SparkSession, target: str, schema: StructType | str = INGEST_SCHEMA) -> DataFrame:
+    """An ingest table, which may hold no rows and so no files."""
+    return spark.read.schema(schema).parquet(target)
+
+
 def read_ingested_reports(spark: SparkSession, target: str) -> DataFrame:
     """The typed reports of an ingest table: line_id and the report columns."""
-    quarantined = F.col("quarantined").cast("boolean")
-    return spark.read.parquet(target).where(~quarantined).select("line_id", *REPORT_COLUMNS)
+    return read_ingest(spark, target).where("NOT quarantined").select("line_id", *REPORT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """The quarantined lines of an ingest table, unchanged."""
-    quarantined = F.col("quarantined").cast("boolean")
-    return spark.read.parquet(target).where(quarantined).select(*QUARANTINE_COLUMNS)
-
-
-def reports_only(typed: DataFrame) -> DataFrame:
-    """Typed reports without their line ids."""
-    return typed.select(*REPORT_COLUMNS)
+    return read_ingest(spark, target).where("quarantined").select(*QUARANTINE_COLUMNS)
 
 
 # DuckDB statements over a ``report_lines`` view stating the ingest results.

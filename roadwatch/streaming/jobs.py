@@ -3,7 +3,7 @@
 Layout of a job folder (all paths are arguments):
 
 * ``bronze``: the ingest stream's table: one row per line, typed reports
-  beside quarantined lines (partition ``quarantined``).  It is the only
+  beside quarantined lines (``quarantined`` is true).  It is the only
   reader of the raw uploads; each upload becomes one part file.
 * one result stream per detector, each reading ``bronze`` one upload per
   micro-batch, with a checkpoint of its own and an appending CSV sink.
@@ -29,7 +29,7 @@ from roadwatch.defaults import (
 )
 from roadwatch.functions.eventtime import event_timestamp
 from roadwatch.operators.detectors import fines_from_extents
-from roadwatch.sources.ingest import ingest_rows
+from roadwatch.sources.ingest import INGEST_SCHEMA, ingest_rows
 from roadwatch.schema import (
     ACCIDENT_COLUMNS,
     ACCIDENTS,
@@ -39,35 +39,25 @@ from roadwatch.schema import (
     SPEED_FINES,
 )
 from roadwatch.streaming import state as st
-from roadwatch.streaming.source import is_marker, lines_with_control, write_end_marker
+from roadwatch.streaming.source import (
+    read_arriving,
+    read_line_stream,
+    with_control,
+    write_end_marker,
+)
 
 # The state functions are small and self-contained: ship them by value so
 # executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(st)
 
-BRONZE_SCHEMA = (
-    "line_id long, file_id long, line_no int, line string, marker boolean, "
-    + ", ".join(f"{c} int" for c in REPORT_COLUMNS)
-    + ", quarantined boolean"
-)
 WATERMARK_DELAY = "1 millisecond"
 
 
-def bronze_rows(lines: DataFrame) -> DataFrame:
-    """Lines classified for the bronze table: typed values for good lines,
-    the raw line for quarantined ones, and the end marker passed through."""
-    return ingest_rows(lines, passthrough=is_marker())
-
-
-def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
-    """The bronze table as a stream of typed reports (and the marker),
-    one upload per micro-batch."""
-    return (
-        spark.readStream.schema(BRONZE_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(bronze)
-        .where(~F.col("quarantined"))
-    )
+def read_bronze(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The bronze table as a stream of typed reports, one upload per
+    micro-batch, and the end marker once the job has written it."""
+    bronze = read_arriving(spark, f"{job_dir}/bronze", INGEST_SCHEMA)
+    return with_control(spark, bronze, INGEST_SCHEMA, job_dir).where(~F.col("quarantined"))
 
 
 def _timed(reports: DataFrame) -> DataFrame:
@@ -193,7 +183,7 @@ RESULT_STREAMS = {
 }
 
 
-def _run(frame: DataFrame, fmt: str, path: str, checkpoint: str, partition_by=None) -> None:
+def _run(frame: DataFrame, fmt: str, path: str, checkpoint: str) -> None:
     writer = (
         frame.writeStream.format(fmt)
         .outputMode("append")
@@ -203,23 +193,21 @@ def _run(frame: DataFrame, fmt: str, path: str, checkpoint: str, partition_by=No
     )
     if fmt == "csv":
         writer = writer.option("header", "false")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
     writer.start().awaitTermination()
 
 
 def run_ingest(spark: SparkSession, landing: str, job_dir: str) -> str:
     """Land every arrived upload into the bronze table; returns its path."""
     bronze = f"{job_dir}/bronze"
-    lines = lines_with_control(spark, landing, job_dir)
-    _run(bronze_rows(lines).coalesce(1), "parquet", bronze, f"{job_dir}/checkpoints/bronze", "quarantined")
+    rows = ingest_rows(read_line_stream(spark, landing))
+    _run(rows.coalesce(1), "parquet", bronze, f"{job_dir}/checkpoints/bronze")
     return bronze
 
 
 def run_result(spark: SparkSession, job_dir: str, name: str, out_dir: str) -> str:
     """Advance the ``name`` result stream over the bronze table; returns its CSV folder."""
     path = f"{out_dir}/{name}.csv"
-    stream = RESULT_STREAMS[name](read_bronze(spark, f"{job_dir}/bronze"))
+    stream = RESULT_STREAMS[name](read_bronze(spark, job_dir))
     _run(stream, "csv", path, f"{job_dir}/checkpoints/{name}")
     return path
 
@@ -227,7 +215,7 @@ def run_result(spark: SparkSession, job_dir: str, name: str, out_dir: str) -> st
 def run_late(spark: SparkSession, job_dir: str, rule: str, out_dir: str) -> str:
     """Advance the late-report listing of ``rule``; returns its folder."""
     path = f"{out_dir}/late-{rule}"
-    stream = late_report_stream(read_bronze(spark, f"{job_dir}/bronze"), rule)
+    stream = late_report_stream(read_bronze(spark, job_dir), rule)
     _run(stream, "parquet", path, f"{job_dir}/checkpoints/late-{rule}")
     return path
 
@@ -241,11 +229,14 @@ def run_stream_job(
     finish: bool = False,
 ) -> dict[str, str]:
     """Ingest what has arrived and advance each result stream; with
-    ``finish``, also close every open session.  Returns result folders."""
+    ``finish``, also close every open session.  Returns result folders.
+
+    The end marker goes straight to the result streams, after they have read all
+    that was ingested; an upload that arrives meanwhile is left for another job.
+    """
     run_ingest(spark, landing, job_dir)
     paths = {name: run_result(spark, job_dir, name, out_dir) for name in results}
     if finish:
-        write_end_marker(spark, job_dir)
-        run_ingest(spark, landing, job_dir)
+        write_end_marker(spark, INGEST_SCHEMA, job_dir)
         paths = {name: run_result(spark, job_dir, name, out_dir) for name in results}
     return paths

@@ -29,9 +29,6 @@ def test_results_do_not_depend_on_chunk_width(reports, chunk_s):
     assert as_csv(detectors.avg_speed_fines(reports, chunk_s=chunk_s)) == golden.expected(
         golden.AVG_SPEED_CASES
     )
-    assert as_csv(detectors.accidents(reports, chunk_s=chunk_s)) == golden.expected(
-        golden.ACCIDENT_CASES
-    )
 
 
 def test_speed_limit_is_a_parameter(spark):

@@ -85,12 +85,38 @@ def test_csv_overwrite_roundtrip(spark, scratch):
     rows = spark.createDataFrame([(1, 2, 3, 4, 5, 6), (1, 2, 3, 4, 5, 6)], SPEED_FINE_DDL)
     target = os.path.join(scratch, "fines")
     csv_sink.write_csv(rows, target)
-    csv_sink.write_csv(rows, target, single_file=True)
+    csv_sink.write_csv(rows, target)
     back = csv_sink.read_csv(spark, target, SPEED_FINE_DDL)
     assert back.columns == rows.columns
     assert sorted(back.collect()) == sorted(rows.collect())
-    parts = [f for f in os.listdir(target) if f.startswith("part-")]
-    assert len(parts) == 1
-    empty = rows.where("time < 0")
-    csv_sink.write_csv(empty, target)
+    csv_sink.write_csv(rows.where("time < 0"), target)
     assert csv_sink.read_csv(spark, target, SPEED_FINE_DDL).count() == 0
+
+
+def test_single_result_file_is_replaced(spark, scratch):
+    rows = spark.createDataFrame([(1, 2, 3, 4, 5, 6), (1, 2, 3, 4, 5, 6)], SPEED_FINE_DDL)
+    target = os.path.join(scratch, "fines.csv")
+    for wanted in (rows.union(rows), rows, rows.where("time < 0")):
+        csv_sink.write_csv(wanted, target, single_file=True)
+        with open(target) as file:
+            assert file.read() == "1,2,3,4,5,6\n" * wanted.count()
+    assert [name for name in os.listdir(scratch) if "writing" in name] == []
+
+
+def test_strict_ingest_gives_values_and_checks_a_count_of_rows(spark):
+    lines = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(GOOD)], "line_id long, line string")
+    assert sorted(map(tuple, ingest.ingest_reports(lines).collect())) == sorted(v for _, v in GOOD)
+    bad = lines.union(spark.createDataFrame([(99, BAD[0])], lines.schema))
+    with pytest.raises(Exception, match="malformed report line 99"):
+        ingest.ingest_reports(bad).count()
+
+
+def test_quarantine_of_an_empty_table_and_its_columns(spark, scratch):
+    schema = "line_id long, file_id long, line_no int, line string"
+    target = os.path.join(scratch, "none")
+    ingest.write_ingest(spark.createDataFrame([], schema), target)
+    assert ingest.read_ingested_reports(spark, target).count() == 0
+    target = os.path.join(scratch, "one")
+    ingest.write_ingest(spark.createDataFrame([(7, 3, 2, BAD[0]), (8, 3, 3, GOOD[0][0])], schema), target)
+    assert [tuple(r) for r in ingest.read_quarantine(spark, target).collect()] == [(7, 3, 2, BAD[0])]
+    assert ingest.read_ingested_reports(spark, target).count() == 1
