@@ -115,7 +115,7 @@ def compile_trees(counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> Con
         languages,
         symbol,
         node_of.astype(np.int32),
-        np.ascontiguousarray(lengths.reshape(-1, len(languages)), np.float32),
+        np.ascontiguousarray(lengths.reshape(len(chance) * size, len(languages)), np.float32),
     )
 
 

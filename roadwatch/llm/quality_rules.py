@@ -200,6 +200,8 @@ def train_line_model(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> LineMode
             for text in batch["text"].dropna():
                 # A sequence longer than this is trained on in several pieces.
                 found = line_features(text.encode())[0]
+                if not len(found):
+                    continue
                 yield pd.DataFrame(
                     {"x": [found[at : at + 64].ravel() for at in range(0, len(found), 64)]}
                 )
