@@ -12,16 +12,18 @@ def join_group_facts(rows: DataFrame, groups: DataFrame, key: str, size: str) ->
     key: one row per key, with ``size`` counting its members; null if unknown.
 
     The largest groups reach the rows by broadcast.  Their members then leave
-    the exchange by key alone: they are dealt out by a hash of their id.
+    the exchange by key alone: they are dealt out by a hash of their id, and so
+    are the rows without a key.
     """
     facts = [name for name in groups.columns if name != key]
     largest = groups.orderBy(F.desc(size), key).limit(SENT_GROUPS)
     sent = largest.select(key, F.struct(*facts).alias("sent_facts"))
     kind = rows.schema[key].dataType
-    dealt = F.when(F.col("sent_facts").isNull(), F.col(key)).otherwise(F.xxhash64("doc_id").cast(kind))
+    by_key = F.col(key).isNotNull() & F.col("sent_facts").isNull()
+    dealt = F.when(by_key, F.col(key)).otherwise(F.xxhash64("doc_id").cast(kind))
     marked = rows.join(F.broadcast(sent), key, "left").withColumn("dealt_key", dealt)
     rest = groups.select(F.col(key).alias("dealt_key"), F.struct(*facts).alias("own_facts"))
     found = marked.join(rest, "dealt_key", "left").withColumn(
-        "sent_facts", F.coalesce("sent_facts", "own_facts")
+        "sent_facts", F.coalesce("sent_facts", F.when(F.col(key).isNotNull(), F.col("own_facts")))
     )
     return found.select(*rows.columns, *(F.col(f"sent_facts.{name}").alias(name) for name in facts))
