@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 SENT_GROUPS = 1000
 
 
-def join_group_facts(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
-    """Add to ``rows``, which have a ``doc_id``, what ``groups`` knows of their
+def join_group_facts(
+    rows: DataFrame, groups: DataFrame, key: str, size: str, row_id: str = "doc_id"
+) -> DataFrame:
+    """Add to ``rows``, told apart by ``row_id``, what ``groups`` knows of their
     key: one row per key, with ``size`` counting its members; null if unknown.
 
     The largest groups reach the rows by broadcast.  Their members then leave
@@ -20,7 +22,7 @@ def join_group_facts(rows: DataFrame, groups: DataFrame, key: str, size: str) ->
     sent = largest.select(key, F.struct(*facts).alias("sent_facts"))
     kind = rows.schema[key].dataType
     by_key = F.col(key).isNotNull() & F.col("sent_facts").isNull()
-    dealt = F.when(by_key, F.col(key)).otherwise(F.xxhash64("doc_id").cast(kind))
+    dealt = F.when(by_key, F.col(key)).otherwise(F.xxhash64(row_id).cast(kind))
     marked = rows.join(F.broadcast(sent), key, "left").withColumn("dealt_key", dealt)
     rest = groups.select(F.col(key).alias("dealt_key"), F.struct(*facts).alias("own_facts"))
     found = marked.join(rest, "dealt_key", "left").withColumn(

@@ -148,8 +148,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, radius: int = RADIUS) -
     parts = connected_components(fingerprint_links(distinct, radius))
     placed = distinct.join(parts, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", "copies", F.coalesce("component", "fingerprint").alias("component")
+    ).checkpoint()
+    groups = placed.groupBy("component").agg(
+        F.min("first_id").alias("component_id"), F.count("*").alias("members")
     )
-    groups = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(groups, "component").select("fingerprint", "copies", "component_id")
+    named = join_group_facts(placed, groups, "component", size="members", row_id="fingerprint")
+    named = named.select("fingerprint", "copies", "component_id")
     found = join_group_facts(marked, named.checkpoint(), "fingerprint", size="copies")
     return found.select("doc_id", "fingerprint", "component_id")
