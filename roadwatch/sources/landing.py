@@ -5,7 +5,7 @@ folder.  :func:`scan_landing_lines` reads such a folder as text, one row per
 line, with the file's path relative to the folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from urllib.parse import urlparse
 
@@ -16,6 +16,12 @@ def _path_part(folder: str) -> str:
     return path.rstrip("/")
 
 
+def relative_path(folder: str) -> Column:
+    """The path below ``folder`` of the file that a row was read from."""
+    root = _path_part(folder)
+    return F.regexp_replace(F.col("_metadata.file_path"), "^.*?\\Q" + root + "\\E/", "")
+
+
 def scan_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder``: path (relative), line.
 
@@ -23,12 +29,8 @@ def scan_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     line; blank lines are kept as empty strings, long lines stay whole, and
     empty files give no rows.
     """
-    root = _path_part(folder)
     raw = spark.read.option("recursiveFileLookup", "true").text(folder, lineSep="\n")
-    relative = F.regexp_replace(
-        F.col("_metadata.file_path"), "^.*?\\Q" + root + "\\E/", ""
-    )
-    return raw.select(relative.alias("path"), F.col("value").alias("line"))
+    return raw.select(relative_path(folder).alias("path"), F.col("value").alias("line"))
 
 
 def scan_landing_numbered(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,14 +41,12 @@ def scan_landing_numbered(spark: SparkSession, folder: str) -> DataFrame:
     lines keep their order and number.  One final ``\\n`` ends the last line
     rather than opening an empty one; an empty file gives no rows.
     """
-    root = _path_part(folder)
     files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
     text = F.col("value")
     body = F.when(text.endswith("\n"), F.expr("substr(value, 1, length(value) - 1)")).otherwise(text)
     pieces = F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(body, "\n", -1)
     )
-    relative = F.regexp_replace(F.col("_metadata.file_path"), "^.*?\\Q" + root + "\\E/", "")
-    return files.select(relative.alias("path"), F.posexplode(pieces).alias("pos", "line")).select(
+    return files.select(relative_path(folder).alias("path"), F.posexplode(pieces).alias("pos", "line")).select(
         "path", (F.col("pos") + F.lit(1)).cast("int").alias("line_no"), "line"
     )

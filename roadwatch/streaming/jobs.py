@@ -42,6 +42,7 @@ from roadwatch.streaming import state as st
 from roadwatch.streaming.source import (
     read_arriving,
     read_line_stream,
+    read_text_stream,
     with_control,
     write_end_marker,
 )
@@ -51,6 +52,8 @@ from roadwatch.streaming.source import (
 cloudpickle.register_pickle_by_value(st)
 
 WATERMARK_DELAY = "1 millisecond"
+#: Groups over which the listing of late reports is spread.
+LATE_PARTS = 1024
 
 
 def read_bronze(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -95,7 +98,7 @@ def zone_session_stream(
     window (see :func:`roadwatch.streaming.state.session_step`)."""
     return (
         _zone(reports, first_seg, last_seg)
-        .select("vid", "xway", "dir", "marker", "time", "pos", "seg", "ts")
+        .select("vid", "xway", "dir", "marker", "line_no", "time", "pos", "seg", "ts")
         .groupBy("vid", "xway", "dir", "marker")
         .applyInPandasWithState(
             st.session_step(gap_s, window_lateness),
@@ -147,9 +150,11 @@ def late_report_stream(reports: DataFrame, rule: str) -> DataFrame:
         timed = _stopped(reports)
     else:
         raise ValueError(f"no late-data rule for {rule!r}")
+    # No state is kept by key, so the reports are dealt out evenly.
+    part = F.pmod(F.xxhash64("line_id"), F.lit(LATE_PARTS)).alias("part")
     late = (
-        timed.select("vid", "marker", "line_id", "time", "ts")
-        .groupBy("vid", "marker")
+        timed.select(part, "marker", "line_id", "time", "ts")
+        .groupBy("part", "marker")
         .applyInPandasWithState(
             st.late_step(), st.LATE_OUTPUT, st.LATE_STATE, "append", GroupStateTimeout.NoTimeout
         )
@@ -196,10 +201,16 @@ def _run(frame: DataFrame, fmt: str, path: str, checkpoint: str) -> None:
     writer.start().awaitTermination()
 
 
-def run_ingest(spark: SparkSession, landing: str, job_dir: str) -> str:
-    """Land every arrived upload into the bronze table; returns its path."""
+def run_ingest(spark: SparkSession, landing: str, job_dir: str, text: bool = False) -> str:
+    """Land every arrived upload into the bronze table; returns its path.
+
+    Uploads are Parquet line batches or, with ``text``, plain text files, whose
+    lines keep their file's ``path``."""
     bronze = f"{job_dir}/bronze"
-    rows = ingest_rows(read_line_stream(spark, landing))
+    if text:
+        rows = ingest_rows(read_text_stream(spark, landing), keep=("path",))
+    else:
+        rows = ingest_rows(read_line_stream(spark, landing))
     _run(rows.coalesce(1), "parquet", bronze, f"{job_dir}/checkpoints/bronze")
     return bronze
 
@@ -227,14 +238,16 @@ def run_stream_job(
     out_dir: str,
     results: list[str] = (SPEED_FINES, AVG_SPEED_FINES, ACCIDENTS),
     finish: bool = False,
+    text: bool = False,
 ) -> dict[str, str]:
     """Ingest what has arrived and advance each result stream; with
-    ``finish``, also close every open session.  Returns result folders.
+    ``finish``, also close every open session.  ``text`` says that uploads are
+    text files.  Returns result folders.
 
     The end marker goes straight to the result streams, after they have read all
     that was ingested; an upload that arrives meanwhile is left for another job.
     """
-    run_ingest(spark, landing, job_dir)
+    run_ingest(spark, landing, job_dir, text)
     paths = {name: run_result(spark, job_dir, name, out_dir) for name in results}
     if finish:
         write_end_marker(spark, INGEST_SCHEMA, job_dir)

@@ -51,13 +51,12 @@ def session_step(gap_s: int, window_lateness: bool = False):
     that is not late can reach it any more (``M > t_max + gap_s``).
 
     With ``window_lateness`` the rule is that of a classic event-time session
-    window: a report is late only when its own session window has ended
-    (``time + gap_s <= M``), and a session fires as soon as ``M`` reaches its
-    end (``M >= t_max + gap_s``); a report arriving after that starts a new
-    session.  Emission happens on new data or on the event-time timeout set
+    window: reports join sessions in line order, and one is late only when its
+    own session window has ended (``time + gap_s <= M``) and touches no open
+    session.  A session fires as soon as ``M`` reaches its end (``M >= t_max +
+    gap_s``); a report arriving after that starts a new session.  Emission happens on new data or on the event-time timeout set
     for the earliest closing moment.
     """
-    late_after_s = gap_s if window_lateness else 0
     slack_ms = 1 if window_lateness else 0
 
     def closes_at(t_max: int) -> int:
@@ -74,11 +73,15 @@ def session_step(gap_s: int, window_lateness: bool = False):
         if not state.hasTimedOut:
             batch = _frames(pdfs)
             if batch is not None and not marker:
-                if watermark > 0:
-                    limit = (batch["time"].astype("int64") + late_after_s + OFFSET_S) * 1000
-                    batch = batch[limit - slack_ms > watermark]
-                for t, p, s in zip(batch["time"], batch["pos"], batch["seg"]):
-                    t, p, s = int(t), int(p), int(s)
+                if window_lateness:
+                    batch = batch.sort_values("line_no", kind="stable")
+                elif watermark > 0:
+                    limit = (batch["time"].astype("int64") + OFFSET_S) * 1000
+                    batch = batch[limit > watermark]
+                for t, p, s in batch[["time", "pos", "seg"]].to_numpy("int64").tolist():
+                    if window_lateness and watermark >= closes_at(t):
+                        if not any(x[0] - gap_s <= t <= x[1] + gap_s for x in sessions):
+                            continue
                     sessions.append([t, t, p, p, s, s, 1])
         sessions.sort(key=lambda x: x[0])
         merged = []

@@ -110,3 +110,36 @@ def test_window_rule_fired_session_is_not_reopened(spark, scratch):
         ["150,11,70,0,2,0,56,296000"],
     ])
     assert got == []
+
+
+def test_window_rule_keeps_a_late_report_that_touches_an_open_session(spark, scratch):
+    # The window of 900 has ended by 1050, but it touches the session at 1000.
+    got = _run_window_rule(spark, scratch, [
+        ["1000,24,70,0,1,0,56,300000", "1050,98,70,5,1,0,53,280000"],
+        ["900,24,70,0,1,0,52,275000"],
+    ])
+    assert [r[:3] for r in got] == [(900, 1000, 24)]
+
+
+def test_text_uploads_give_results_and_a_quarantine_with_paths(spark, scratch):
+    landing = os.path.join(scratch, "text")
+    now = time.time()
+    uploads = {  # made up for the test; the second is ten days older than the last
+        "b/second.txt": ("60,11,70,0,2,0,56,296000\nnot a report\n", now - 10 * 86400),
+        "a/third.txt": ("61,12,95,0,1,0,10,1\n10,13,70,0,1,0,52,275000\n", now),
+        "c/first.txt": ("30,11,70,0,1,0,52,274560\n", now - 11 * 86400),
+    }
+    for name, (text, modified) in uploads.items():
+        path = os.path.join(landing, name)
+        os.makedirs(os.path.dirname(path))
+        with open(path, "w") as out:
+            out.write(text)
+        os.utime(path, (modified, modified))
+    job = os.path.join(scratch, "job")
+    paths = jobs.run_stream_job(
+        spark, landing, job, os.path.join(scratch, "out"), finish=True, text=True
+    )
+    assert [r.vid for r in read_csv(spark, paths["speedfines"], SPEED_FINE_DDL).collect()] == [12]
+    assert [r.vid for r in read_csv(spark, paths["avgspeedfines"], AVG_SPEED_FINE_DDL).collect()] == [11]
+    bad = spark.read.parquet(f"{job}/bronze").where("quarantined").select("path", "line")
+    assert [tuple(r) for r in bad.collect()] == [("b/second.txt", "not a report")]
