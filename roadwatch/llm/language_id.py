@@ -47,14 +47,14 @@ def count_grams(labelled: DataFrame, docs_per_language: int, max_grams: int) ->
     """Byte four-gram counts by language over a bounded sample of documents.
 
     The sample takes about ``docs_per_language`` documents of each language by
-    a hash of the text; of the counts, the ``max_grams`` largest are kept.
+    their ``draw``; of the counts, the ``max_grams`` largest are kept.
     """
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = known.groupBy("lang").count()
     chosen = (
         known.join(F.broadcast(sizes), "lang")
         .where(
-            F.pmod(F.xxhash64("text"), F.lit(1_000_003)) * F.col("count")
+            F.pmod("draw", F.lit(1_000_003)) * F.col("count")
             < F.lit(docs_per_language * 1_000_003)
         )
         .select("lang", "text")
@@ -136,7 +136,12 @@ def train_context_trees(
     """Train on a DataFrame with ``text`` and ``lang``; rows with a null in
     either are left out.  The three bounds keep the model small enough to send
     to every executor, whatever the size of the table."""
-    labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string"))
+    labelled = labelled.select(
+        F.col("text").cast("string"),
+        F.col("lang").cast("string"),
+        # Of the whole row, so that copies of a text are not drawn all together.
+        F.xxhash64("*").alias("draw"),
+    )
     return compile_trees(count_grams(labelled, docs_per_language, max_grams), max_contexts)
 
 

@@ -13,7 +13,7 @@ one token.  Repeated rows are packed once each.
 import json
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from roadwatch.sources.storage import shared_dir
 
@@ -42,8 +43,7 @@ COLUMNS = [field.split()[0] for field in PIECE_DDL.split(", ")]
 def byte_level_encoding(definition: str) -> tiktoken.Encoding:
     """The encoder for a byte-level BPE vocabulary in ``tokenizers`` JSON form.
 
-    Its ids equal that library's, at several times the speed.  Special tokens
-    are left out, so their names in a text are ordinary text.
+    Its ids equal that library's, at several times the speed.
     """
     # Bytes that print stand for themselves; the others are moved past 255.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -51,13 +51,29 @@ def byte_level_encoding(definition: str) -> tiktoken.Encoding:
     byte_of = {chr(byte): byte for byte in plain}
     byte_of |= {chr(256 + at): byte for at, byte in enumerate(moved)}
     parts = json.loads(definition)
-    special = {token["content"] for token in parts["added_tokens"]}
+    special = {token["content"]: token["id"] for token in parts["added_tokens"]}
     ranks = {
         bytes(byte_of[char] for char in token): number
         for token, number in parts["model"]["vocab"].items()
         if token not in special
     }
-    return tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(definition: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids; a special token's name gives its id."""
+    encoding = byte_level_encoding(definition)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4")
+        except ValueError:
+            # White space of about a million characters on end is too much for
+            # the fast encoder.
+            slow = Tokenizer.from_str(definition)
+            return np.array(slow.encode(text, add_special_tokens=False).ids, "<u4")
+
+    return encode
 
 
 def pack(
@@ -129,15 +145,14 @@ def pack_documents(
             yield doc_id, start, len(part) // 4, zlib.crc32(part), total
 
     def pack_texts(batches):
-        encoding = byte_level_encoding(definition.value)
+        encode = token_ids(definition.value)
         separator = np.array([SEPARATOR], "<u4").tobytes()
 
         def pieces():
             for batch in batches:
                 ids = batch["doc_id"].astype("Int64")
                 for doc_id, text in zip(ids, batch["text"].fillna("")):
-                    found = encoding.encode_to_numpy(text, disallowed_special=())
-                    yield from cut(doc_id, found.astype("<u4").tobytes() + separator)
+                    yield from cut(doc_id, encode(text).tobytes() + separator)
 
         yield from _rows(pack(pieces(), window, open_windows, last=False), last=False)
 

@@ -189,11 +189,11 @@ def judge(model: LineModel, text: str | None, min_content: float) -> tuple:
 
 def train_line_model(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> LineModel:
     """Fit the field on about ``max_docs`` documents, chosen by a hash of the
-    text, so the same table always gives the same model."""
+    row, so the same table always gives the same model."""
     share = max_docs / max(docs.count(), 1)
-    chosen = docs.select(F.col("text").cast("string")).where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.lit(share * 1_000_003)
-    )
+    chosen = docs.where(
+        F.pmod(F.xxhash64("*"), F.lit(1_000_003)) < F.lit(share * 1_000_003)
+    ).select(F.col("text").cast("string"))
 
     def features(batches):
         for batch in batches:
@@ -206,7 +206,8 @@ def train_line_model(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> LineMode
                     {"x": [found[at : at + 64].ravel() for at in range(0, len(found), 64)]}
                 )
 
-    rows = chosen.mapInPandas(features, "x array<double>").limit(4 * max_docs).collect()
+    found = chosen.mapInPandas(features, "x array<double>")
+    rows = found.orderBy(F.xxhash64("x"), "x").limit(4 * max_docs).collect()
     return fit_line_model([np.array(row.x).reshape(-1, 8) for row in sorted(rows)])
 
 

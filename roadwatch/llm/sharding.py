@@ -122,6 +122,8 @@ def kd_tree_shards(
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.pmod(F.xxhash64("doc_id"), F.lit(1 << TIE_BITS)).alias("tie"),
         F.array(*(F.coalesce(x.cast("double"), F.lit(0.0)) for x in dimensions.values())).alias("x"),
+        # Stored, as joins by a constant would not be joins by key.
+        F.lit(0).alias("shard"),
     ).checkpoint()
     count = range(len(dimensions))
     total, *ends = raw.agg(
@@ -133,9 +135,7 @@ def kd_tree_shards(
         (F.col("x")[d] - F.lit(low[d])) / F.lit((high[d] - low[d]) or 1.0) if total else F.lit(0.0)
         for d in count
     ]
-    rows = raw.withColumn("x", F.array(*scaled)).withColumns(
-        {"shard": F.lit(0), "shards": F.lit(shards)}
-    )
+    rows = raw.withColumns({"x": F.array(*scaled), "shards": F.lit(shards)})
     for _ in range(math.ceil(math.log2(shards))):
         rows = _split(rows, len(dimensions)).checkpoint()
     return number_rows(rows, "shard", "tie").select("doc_id", "size", "text_crc32", "shard", "slot")

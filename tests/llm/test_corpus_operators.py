@@ -202,6 +202,17 @@ def test_packing_keeps_every_token(docs):
         assert sum(length for _, length in places) <= 64
 
 
+def test_ids_equal_those_of_the_tokenizers_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encode = packing.token_ids(file.read())
+    tokenizer = Tokenizer.from_file(path)
+    for text in ["", "it's <|endoftext|> x<|endo", "a" + " " * 1_200_000 + "b", "१२ ½\x85\x1c  é\n\n"]:
+        assert list(encode(text)) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rows = [(i, prose(30, "abcde" if i % 2 else "abxyz"), "one" if i % 2 else "two") for i in range(120)]
     made = spark.createDataFrame(rows, "doc_id long, text string, lang string")
