@@ -141,6 +141,27 @@ def accident_stream(
     )
 
 
+def arrival_order_accident_stream(
+    reports: DataFrame, n: int = STOP_REPORTS, span_s: int = STOP_SPAN_S
+) -> DataFrame:
+    """Accident alerts with count windows in the order reports arrive, as
+    :func:`roadwatch.operators.arrival.accidents_arrival_order` finds them;
+    nothing is late.  Every spot's last ``n - 1`` times stay in the state."""
+    return (
+        reports.where(~F.col("marker") & (F.col("spd") == F.lit(0)))
+        .select("vid", "xway", "dir", "seg", "pos", "line_no", "time")
+        .groupBy("vid", "xway", "dir", "seg", "pos")
+        .applyInPandasWithState(
+            st.arrival_stop_step(n, span_s),
+            st.ALERT_OUTPUT,
+            st.STOP_STATE,
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+        .select(*ACCIDENT_COLUMNS)
+    )
+
+
 def late_report_stream(reports: DataFrame, rule: str) -> DataFrame:
     """Reports that the ``rule`` detector drops as late: query, line_id,
     time and the watermark (largest earlier time) each one missed."""
@@ -178,6 +199,7 @@ def zone_session_counts(reports: DataFrame) -> DataFrame:
 
 ZONE_SESSIONS = "zonesessions"
 WINDOW_RULE_AVG_SPEED_FINES = "avgspeedfines-windowrule"
+ARRIVAL_ORDER_ACCIDENTS = "accidents-arrivalorder"
 
 RESULT_STREAMS = {
     SPEED_FINES: speed_fine_stream,
@@ -185,6 +207,7 @@ RESULT_STREAMS = {
     ACCIDENTS: accident_stream,
     ZONE_SESSIONS: zone_session_counts,
     WINDOW_RULE_AVG_SPEED_FINES: window_rule_avg_speed_fine_stream,
+    ARRIVAL_ORDER_ACCIDENTS: arrival_order_accident_stream,
 }
 
 

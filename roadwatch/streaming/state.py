@@ -25,7 +25,7 @@ def earlier_max(watermark_ms: int) -> int | None:
     return (watermark_ms + 1) // 1000 - OFFSET_S
 
 
-def _deadline_ms(time_s: int) -> int:
+def _deadline_ms(time_s):
     # The watermark passes this once M > time_s.
     return (time_s + OFFSET_S) * 1000
 
@@ -54,75 +54,73 @@ def session_step(gap_s: int, window_lateness: bool = False):
     window: reports join sessions in line order, and one is late only when its
     own session window has ended (``time + gap_s <= M``) and touches no open
     session.  A session fires as soon as ``M`` reaches its end (``M >= t_max +
-    gap_s``); a report arriving after that starts a new session.  Emission happens on new data or on the event-time timeout set
-    for the earliest closing moment.
+    gap_s``); a report arriving after that starts a new session.  Emission
+    happens on new data or on the event-time timeout set for the earliest
+    closing moment.
     """
     slack_ms = 1 if window_lateness else 0
 
-    def closes_at(t_max: int) -> int:
+    def closes_at(t_max):
         return _deadline_ms(t_max + gap_s) - slack_ms
 
+    def arrived(batch: pd.DataFrame, sessions: np.ndarray, watermark: int) -> np.ndarray:
+        # The new reports that are not late, as sessions of one report each.
+        if window_lateness:
+            batch = batch.sort_values("line_no", kind="stable")
+            times = batch["time"].to_numpy("int64")
+            kept = watermark < closes_at(times)
+            for i in np.flatnonzero(~kept):
+                near_open = (sessions[:, 0] - gap_s <= times[i]) & (times[i] <= sessions[:, 1] + gap_s)
+                near_new = kept[:i] & (np.abs(times[:i] - times[i]) <= gap_s)
+                kept[i] = near_open.any() or near_new.any()
+        else:
+            kept = _deadline_ms(batch["time"].to_numpy("int64")) > watermark
+        time, pos, seg = batch.loc[kept, ["time", "pos", "seg"]].to_numpy("int64").T
+        return np.stack([time, time, pos, pos, seg, seg, np.ones_like(time)], axis=1)
+
     def step(key, pdfs, state):
         vid, xway, direction, marker = key
         watermark = state.getCurrentWatermarkMs()
         saved = json.loads(state.get[0]) if state.exists else []
+        sessions = np.array(saved, "int64").reshape(-1, 7)
         # Sessions that closed before this batch are emitted as they are, so
         # that reports arriving now cannot join them.
-        closed = [x for x in saved if watermark >= closes_at(x[1])]
-        sessions = [x for x in saved if watermark < closes_at(x[1])]
-        if not state.hasTimedOut:
-            batch = _frames(pdfs)
-            if batch is not None and not marker:
-                if window_lateness:
-                    batch = batch.sort_values("line_no", kind="stable")
-                elif watermark > 0:
-                    limit = (batch["time"].astype("int64") + OFFSET_S) * 1000
-                    batch = batch[limit > watermark]
-                for t, p, s in batch[["time", "pos", "seg"]].to_numpy("int64").tolist():
-                    if window_lateness and watermark >= closes_at(t):
-                        if not any(x[0] - gap_s <= t <= x[1] + gap_s for x in sessions):
-                            continue
-                    sessions.append([t, t, p, p, s, s, 1])
-        sessions.sort(key=lambda x: x[0])
-        merged = []
-        for sess in sessions:
-            if merged and sess[0] - merged[-1][1] <= gap_s:
-                last = merged[-1]
-                last[1] = max(last[1], sess[1])
-                last[2] = min(last[2], sess[2])
-                last[3] = max(last[3], sess[3])
-                last[4] = min(last[4], sess[4])
-                last[5] = max(last[5], sess[5])
-                last[6] += sess[6]
-            else:
-                merged.append(list(sess))
-        closed += [x for x in merged if watermark >= closes_at(x[1])]
-        still_open = [x for x in merged if watermark < closes_at(x[1])]
-        if still_open:
-            state.update((json.dumps(still_open),))
-            state.setTimeoutTimestamp(min(closes_at(x[1]) for x in still_open) - 1)
+        ended = watermark >= closes_at(sessions[:, 1])
+        closed, sessions = sessions[ended], sessions[~ended]
+        batch = None if state.hasTimedOut else _frames(pdfs)
+        if batch is not None and not marker:
+            new = arrived(batch, sessions, watermark)
+            sessions = merge_sessions(np.concatenate([sessions, new]), gap_s)
+        ended = watermark >= closes_at(sessions[:, 1])
+        closed, sessions = np.concatenate([closed, sessions[ended]]), sessions[~ended]
+        if len(sessions):
+            state.update((json.dumps(sessions.tolist()),))
+            state.setTimeoutTimestamp(int(closes_at(sessions[:, 1].min())) - 1)
         elif state.exists:
             state.remove()
-        if closed:
-            cols = list(zip(*closed))
-            yield pd.DataFrame(
-                {
-                    "time1": np.array(cols[0], dtype="int32"),
-                    "time2": np.array(cols[1], dtype="int32"),
-                    "vid": np.full(len(closed), vid, dtype="int32"),
-                    "xway": np.full(len(closed), xway, dtype="int32"),
-                    "dir": np.full(len(closed), direction, dtype="int32"),
-                    "pos_min": np.array(cols[2], dtype="int32"),
-                    "pos_max": np.array(cols[3], dtype="int32"),
-                    "seg_min": np.array(cols[4], dtype="int32"),
-                    "seg_max": np.array(cols[5], dtype="int32"),
-                    "n_reports": np.array(cols[6], dtype="int64"),
-                }
-            )
+        if len(closed):
+            extents = ["time1", "time2", "pos_min", "pos_max", "seg_min", "seg_max"]
+            found = pd.DataFrame(closed[:, :6].astype("int32"), columns=extents)
+            found = found.assign(vid=vid, xway=xway, dir=direction, n_reports=closed[:, 6])
+            yield found[[field.split()[0] for field in SESSION_OUTPUT.split(", ")]]
 
     return step
 
 
+def merge_sessions(sessions: np.ndarray, gap_s: int) -> np.ndarray:
+    """Join rows of ``t_min, t_max, p_min, p_max, s_min, s_max, n`` that lie at
+    most ``gap_s`` apart; the result is in time order."""
+    if not len(sessions):
+        return sessions
+    sessions = sessions[np.argsort(sessions[:, 0], kind="stable")]
+    reached = np.maximum.accumulate(sessions[:, 1])
+    starts = np.flatnonzero(sessions[1:, 0] - reached[:-1] > gap_s) + 1
+    starts = np.concatenate([[0], starts])
+    merge = [np.minimum, np.maximum] * 3 + [np.add]
+    columns = [f.reduceat(column, starts) for f, column in zip(merge, sessions.T)]
+    return np.stack(columns, axis=1)
+
+
 ALERT_OUTPUT = "time1 int, time2 int, vid int, xway int, seg int, dir int, pos int"
 STOP_STATE = "times string"
 
@@ -139,7 +137,7 @@ def stop_step(n: int, span_s: int):
     """
 
     def step(key, pdfs, state):
-        vid, xway, direction, seg, pos, marker = key
+        marker = key[-1]
         watermark = state.getCurrentWatermarkMs()
         if state.hasTimedOut:
             state.remove()
@@ -162,18 +160,41 @@ def stop_step(n: int, span_s: int):
         state.update((json.dumps(keep),))
         state.setTimeoutTimestamp(_deadline_ms(max(times) + span_s) - 1)
         if first:
-            k = len(first)
-            yield pd.DataFrame(
-                {
-                    "time1": np.array(first, dtype="int32"),
-                    "time2": np.array(last, dtype="int32"),
-                    "vid": np.full(k, vid, dtype="int32"),
-                    "xway": np.full(k, xway, dtype="int32"),
-                    "seg": np.full(k, seg, dtype="int32"),
-                    "dir": np.full(k, direction, dtype="int32"),
-                    "pos": np.full(k, pos, dtype="int32"),
-                }
-            )
+            yield _alerts(key, first, last)
+
+    return step
+
+
+def _alerts(key: tuple, first, last) -> pd.DataFrame:
+    vid, xway, direction, seg, pos = key[:5]
+    found = pd.DataFrame({"time1": first, "time2": last}, dtype="int32")
+    return found.assign(vid=vid, xway=xway, seg=seg, dir=direction, pos=pos)
+
+
+def arrival_stop_step(n: int, span_s: int):
+    """State function raising accident alerts per (vid, xway, dir, seg, pos) with
+    windows in arrival order.
+
+    State: the last ``n - 1`` times that arrived.  Every new report with that
+    many before it closes a window, which raises an alert if its largest and
+    smallest times are exactly ``span_s`` apart.  No report is late, so the
+    state is never released.
+    """
+
+    def step(key, pdfs, state):
+        batch = _frames(pdfs)
+        if batch is None:
+            return
+        saved = json.loads(state.get[0]) if state.exists else []
+        arrived = batch.sort_values("line_no", kind="stable")["time"]
+        times = np.array([*saved, *arrived], "int64")
+        state.update((json.dumps(times[max(len(times) - n + 1, 0) :].tolist()),))
+        if len(times) >= n:
+            windows = np.lib.stride_tricks.sliding_window_view(times, n)
+            first, last = windows.min(axis=1), windows.max(axis=1)
+            hit = last - first == span_s
+            if hit.any():
+                yield _alerts(key, first[hit], last[hit])
 
     return step
 

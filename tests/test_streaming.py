@@ -3,12 +3,15 @@
 import os
 import time
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from roadwatch.schema import ACCIDENT_DDL, AVG_SPEED_FINE_DDL, SPEED_FINE_DDL
 from roadwatch.sources.csv_sink import read_csv
 from roadwatch.streaming import jobs
+from roadwatch.streaming.reconcile import reconcile_live_results
+from roadwatch.streaming.state import merge_sessions
 
 
 def _land(folder, uploads):
@@ -143,3 +146,38 @@ def test_text_uploads_give_results_and_a_quarantine_with_paths(spark, scratch):
     assert [r.vid for r in read_csv(spark, paths["avgspeedfines"], AVG_SPEED_FINE_DDL).collect()] == [11]
     bad = spark.read.parquet(f"{job}/bronze").where("quarantined").select("path", "line")
     assert [tuple(r) for r in bad.collect()] == [("b/second.txt", "not a report")]
+
+
+def test_sessions_within_the_gap_are_merged():
+    rows = [[100, 400, 5, 9, 1, 2, 3], [0, 10, 1, 1, 1, 1, 1], [250, 250, 2, 2, 7, 7, 1],
+            [520, 520, 4, 4, 4, 4, 1], [641, 641, 4, 4, 4, 4, 1]]
+    assert merge_sessions(np.array(rows), 120).tolist() == [
+        [0, 520, 1, 9, 1, 7, 6], [641, 641, 4, 4, 4, 4, 1]]
+    assert merge_sessions(np.array(rows[:2]), 89).tolist() == [rows[1], rows[0]]
+
+
+def test_arrival_order_alerts_never_call_a_report_late(spark, scratch):
+    stop = "{},31,0,2,1,1,10,53000"
+    landing = os.path.join(scratch, "landing")
+    _land(landing, [
+        [stop.format(120), stop.format(60)],
+        ["9000,97,0,3,1,0,1,1"],
+        [stop.format(30), stop.format(90), stop.format(150)],
+    ])
+    out, name = os.path.join(scratch, "out"), jobs.ARRIVAL_ORDER_ACCIDENTS
+    paths = jobs.run_stream_job(spark, landing, os.path.join(scratch, "job"), out, results=[name])
+    # The second window, 60, 30, 90, 150, spans 120 seconds.
+    got = [tuple(r) for r in read_csv(spark, paths[name], ACCIDENT_DDL).collect()]
+    assert got == [(30, 120, 31, 2, 10, 1, 53000)]
+
+
+def test_reconciling_names_the_fines_that_lateness_cost(spark, scratch):
+    landing, job, out = (os.path.join(scratch, name) for name in ("landing", "job", "out"))
+    _land(landing, [
+        ["1000,98,70,5,1,0,53,280000", "1000,24,70,0,1,0,52,275000", "1030,24,70,0,1,0,56,300000"],
+        ["30,22,70,0,1,0,52,275000", "60,22,70,0,1,0,56,300000"],
+    ])
+    jobs.run_stream_job(spark, landing, job, out, finish=True)
+    got = reconcile_live_results(spark, job, out, os.path.join(scratch, "complete")).collect()
+    assert [(r.result, r.csv_line.split(",")[:3], r.n_full, r.n_live) for r in got] == [
+        ("avgspeedfines", ["30", "60", "22"], 1, 0)]
