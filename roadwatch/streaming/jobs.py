@@ -224,16 +224,18 @@ def _run(frame: DataFrame, fmt: str, path: str, checkpoint: str) -> None:
     writer.start().awaitTermination()
 
 
-def run_ingest(spark: SparkSession, landing: str, job_dir: str, text: bool = False) -> str:
+def run_ingest(
+    spark: SparkSession, landing: str, job_dir: str, text: bool = False, files_per_batch: int = 1
+) -> str:
     """Land every arrived upload into the bronze table; returns its path.
 
     Uploads are Parquet line batches or, with ``text``, plain text files, whose
-    lines keep their file's ``path``."""
+    lines keep their file's ``path``.  ``files_per_batch`` uploads are taken as one."""
     bronze = f"{job_dir}/bronze"
     if text:
-        rows = ingest_rows(read_text_stream(spark, landing), keep=("path",))
+        rows = ingest_rows(read_text_stream(spark, landing, files_per_batch), keep=("path",))
     else:
-        rows = ingest_rows(read_line_stream(spark, landing))
+        rows = ingest_rows(read_line_stream(spark, landing, files_per_batch))
     _run(rows.coalesce(1), "parquet", bronze, f"{job_dir}/checkpoints/bronze")
     return bronze
 
@@ -262,15 +264,17 @@ def run_stream_job(
     results: list[str] = (SPEED_FINES, AVG_SPEED_FINES, ACCIDENTS),
     finish: bool = False,
     text: bool = False,
+    files_per_batch: int = 1,
 ) -> dict[str, str]:
     """Ingest what has arrived and advance each result stream; with
     ``finish``, also close every open session.  ``text`` says that uploads are
-    text files.  Returns result folders.
+    text files.  With more than one of ``files_per_batch``, lateness is judged
+    once for so many uploads.  Returns result folders.
 
     The end marker goes straight to the result streams, after they have read all
     that was ingested; an upload that arrives meanwhile is left for another job.
     """
-    run_ingest(spark, landing, job_dir, text)
+    run_ingest(spark, landing, job_dir, text, files_per_batch)
     paths = {name: run_result(spark, job_dir, name, out_dir) for name in results}
     if finish:
         write_end_marker(spark, INGEST_SCHEMA, job_dir)

@@ -171,6 +171,19 @@ def test_arrival_order_alerts_never_call_a_report_late(spark, scratch):
     assert got == [(30, 120, 31, 2, 10, 1, 53000)]
 
 
+def test_uploads_taken_together_are_not_late_to_each_other(spark, scratch):
+    landing, job, out = (os.path.join(scratch, name) for name in ("landing", "job", "out"))
+    _land(landing, [
+        ["1000,98,70,5,1,0,53,280000"],
+        ["30,22,70,0,1,0,52,275000", "60,22,70,0,1,0,56,300000"],
+    ])
+    name = "avgspeedfines"
+    paths = jobs.run_stream_job(
+        spark, landing, job, out, results=[name], finish=True, files_per_batch=2
+    )
+    assert [r.vid for r in read_csv(spark, paths[name], AVG_SPEED_FINE_DDL).collect()] == [22]
+
+
 def test_reconciling_names_the_fines_that_lateness_cost(spark, scratch):
     landing, job, out = (os.path.join(scratch, name) for name in ("landing", "job", "out"))
     _land(landing, [
