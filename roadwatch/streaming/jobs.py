@@ -146,7 +146,8 @@ def arrival_order_accident_stream(
 ) -> DataFrame:
     """Accident alerts with count windows in the order reports arrive, as
     :func:`roadwatch.operators.arrival.accidents_arrival_order` finds them;
-    nothing is late.  Every spot's last ``n - 1`` times stay in the state."""
+    nothing is late.  Every spot's last ``n - 1`` times stay in the state.  The
+    order holds across uploads when each is a micro-batch of its own."""
     return (
         reports.where(~F.col("marker") & (F.col("spd") == F.lit(0)))
         .select("vid", "xway", "dir", "seg", "pos", "line_no", "time")
