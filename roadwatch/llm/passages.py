@@ -11,6 +11,11 @@ row per stretch is all that is exchanged.  Stretches are sorted by anchor:
 * different stretches around one anchor may share some.  Only these have their
   text fetched and compared, each distinct stretch once.
 
+A *crowded* anchor has many different stretches around it, such as a common
+phrase or the edge of a passage that many documents quote.  Each window around
+it is exchanged on its own, by a hash of its whole content, so equal windows meet
+without their surroundings and no task holds all that is around one anchor.
+
 Hashes have 64 bits, and equality of stretches rests on two of them.  Rows are
 told apart by ``doc_id``; a null id is replaced by a negative number made from
 the text, and rows repeated under one id must have equal texts.
@@ -27,6 +32,11 @@ from roadwatch.sources.storage import shared_dir
 
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 18
+#: An anchor is crowded when at least so many different stretches around it are
+#: among the one in ``2 ** _SAMPLE_BITS`` counted: from about 500 in all.
+_SAMPLE_BITS, _CROWD = 5, 16
+#: Rows that a task holds before it passes them on.
+_HELD_ROWS = 1 << 20
 _LOW = np.uint64((1 << 20) - 1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -111,6 +121,49 @@ def stretches(hasher: Hasher, units: np.ndarray, length: int, anchor: int) -> It
         yield hashes[at], hasher.between(sums, first, last + length), at + base, first + base, last + base
 
 
+def _crowded_anchors(
+    docs: DataFrame, units: Callable[[Hasher, bytes], np.ndarray], length: int, anchor: int
+) -> np.ndarray:
+    """The keys of the crowded anchors, sorted.
+
+    Stretches are counted by a sample of their hashes, so one with many copies
+    counts once, and there is at most one key for some hundred stretches.
+    """
+
+    def sample(batches):
+        hasher = Hasher()
+        for batch in batches:
+            found = [np.zeros((2, 0), np.uint64)]
+            for text in batch["text"]:
+                for key, content, *_ in stretches(hasher, units(hasher, text.encode()), length, anchor):
+                    found.append(np.stack([key, content])[:, content >> np.uint64(64 - _SAMPLE_BITS) == 0])
+            key, content = np.unique(np.concatenate(found, axis=1), axis=1).view(np.int64)
+            yield pd.DataFrame({"key": key, "content": content})
+
+    counted = docs.select("text").mapInPandas(sample, "key long, content long").distinct()
+    crowded = counted.groupBy("key").count().where(F.col("count") >= _CROWD).select("key").toPandas()
+    return np.sort(crowded["key"].to_numpy(np.int64).view(np.uint64))
+
+
+def _spread(hasher: Hasher, units: np.ndarray, length: int, crowded: np.ndarray, found: tuple) -> tuple:
+    """Replace the stretches around crowded anchors by their single windows."""
+    key, content, at, first, last = found
+    if not len(crowded):
+        return found
+    many = crowded[np.minimum(np.searchsorted(crowded, key), len(crowded) - 1)] == key
+    if not many.any():
+        return found
+    count = (last - first + 1)[many]
+    step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    start = np.repeat(first[many], count) + step
+    # A block's windows lie close together, so only its units are summed.
+    base = start[0]
+    sums = hasher.sums(units[base : start[-1] + length])
+    window = hasher.between(sums, start - base, start - base + length)
+    single = (window * np.uint64(_BASE) + np.repeat(key[many], count), window, np.repeat(at[many], count), start, start)
+    return tuple(np.concatenate([old[~many], new]) for old, new in zip(found, single))
+
+
 def _settled(
     key: np.ndarray, content: np.ndarray, row_id: np.ndarray, place: np.ndarray, earlier_only: bool
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -177,23 +230,31 @@ def shared_windows(
     returns for each which of its windows to cut.
     """
     shared_dir(docs.sparkSession)
+    crowded = docs.sparkSession.sparkContext.broadcast(_crowded_anchors(docs, units, length, anchor))
+
+    def settle(found):
+        key, content, row_id, place = map(np.concatenate, zip(*found))
+        key, place = _settled(key, content, row_id, place, earlier_only)
+        return pd.DataFrame(
+            {"key": key.view(np.int64), "content": content.view(np.int64), "row_id": row_id, "place": place}
+        )
 
     def find(batches):
         hasher = Hasher()
         for batch in batches:
-            found = []
+            found, size = [], 0
             for row_id, text in zip(batch["row_id"], batch["text"]):
-                for key, content, at, first, last in stretches(
-                    hasher, units(hasher, text.encode()), length, anchor
-                ):
+                numbers = units(hasher, text.encode())
+                for part in stretches(hasher, numbers, length, anchor):
+                    key, content, at, first, last = _spread(hasher, numbers, length, crowded.value, part)
                     place = at << 2 * _MORE | at - first << _MORE | last - first
                     found.append((key, content, np.full(len(key), row_id), place))
+                    size += len(key)
+                    if size > _HELD_ROWS:
+                        yield settle(found)
+                        found, size = [], 0
             if found:
-                key, content, row_id, place = map(np.concatenate, zip(*found))
-                key, place = _settled(key, content, row_id, place, earlier_only)
-                yield pd.DataFrame(
-                    {"key": key.view(np.int64), "content": content.view(np.int64), "row_id": row_id, "place": place}
-                )
+                yield settle(found)
 
     rows = docs.select("row_id", "text").mapInPandas(
         find, "key long, content long, row_id long, place long"

@@ -14,6 +14,7 @@ from roadwatch.llm import (
     mixing,
     near_dedup,
     packing,
+    passages,
     quality_classifier,
     quality_rules,
     repeated_bytes,
@@ -153,6 +154,42 @@ def test_repeated_bytes_match_brute_force(docs):
     assert sorted((r.doc_id, r.n_removed, bytes(r.kept)) for r in got) == sorted(want)
 
 
+@pytest.mark.parametrize("earlier_only", [True, False])
+def test_no_task_compares_all_surroundings_of_a_common_phrase(spark, earlier_only):
+    phrase = prose(8)
+    texts = [f"{prose(12)} {phrase} {prose(12)}" for _ in range(2500)]
+    texts += [f"{prose(5)} {text[20:-20]} {prose(5)}" for text in texts[:30]]
+    made = table(spark, list(enumerate(texts)))
+
+    def resolve(contents, windows, row_ids):
+        assert len(contents) < 1500
+        if earlier_only:
+            return repeated_words.known_starts(contents, row_ids, 13)
+        words = [content.split() for content in contents]
+        windows = [[tuple(w[at : at + 13]) for at in range(len(w) - 12)] for w in words]
+        every = [window for one in windows for window in one]
+        return [[at for at, window in enumerate(one) if every.count(window) > 1] for one in windows]
+
+    def fetch(data, places):
+        words = data.split()
+        for _, first, last in places.tolist():
+            yield b" ".join(words[first : last + 13])
+
+    found = passages.shared_windows(
+        passages.identified(made), passages.word_units, 13, 6, earlier_only, fetch, resolve
+    ).collect()
+    where = {}
+    for doc_id, text in enumerate(texts):
+        words = text.split()
+        for at in range(len(words) - 12):
+            where.setdefault(tuple(words[at : at + 13]), []).append((doc_id, at))
+    want = {place for places in where.values() for place in places[earlier_only:] if len(places) > 1}
+    got = {
+        (row.doc_id, (cut >> 12) + more) for row in found for cut in row.cuts for more in range((cut & 4095) + 1)
+    }
+    assert got == want and len(want) > 100
+
+
 def test_suffix_array_and_automaton_match_sorting():
     for _ in range(500):
         text = bytes(RNG.choices(b"abc", k=RNG.randint(0, 20)))
