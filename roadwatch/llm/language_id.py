@@ -15,13 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ORDER = 3
 DOCS_PER_LANGUAGE = 1500
 MAX_CONTEXTS = 12_000
-MAX_GRAMS = 400_000
+#: Of each language, so that one with few documents keeps its own.
+MAX_GRAMS = 100_000
 UNKNOWN = "und"
 
 
@@ -47,7 +48,7 @@ def count_grams(labelled: DataFrame, docs_per_language: int, max_grams: int) ->
     """Byte four-gram counts by language over a bounded sample of documents.
 
     The sample takes about ``docs_per_language`` documents of each language by
-    their ``draw``; of the counts, the ``max_grams`` largest are kept.
+    their ``draw``; of each language's counts, the ``max_grams`` largest are kept.
     """
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = known.groupBy("lang").count()
@@ -69,7 +70,21 @@ def count_grams(labelled: DataFrame, docs_per_language: int, max_grams: int) ->
 
     counts = chosen.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram")
     total = counts.agg(F.sum("n").alias("n"))
-    return total.orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toPandas()
+    largest = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) <= max_grams
+    kept = total.select("*", largest.alias("kept")).where("kept").drop("kept").toPandas()
+    return kept.sort_values(["lang", "gram"], ignore_index=True)
+
+
+def _best_ranks(context: np.ndarray, lang: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each context, its place by frequency in the language where it is highest."""
+    languages = lang.max(initial=0) + 1
+    pair, index = np.unique(context * languages + lang, return_inverse=True)
+    order = np.lexsort((-np.bincount(index, n), pair % languages))
+    sizes = np.bincount(pair % languages)
+    rank = np.arange(len(pair)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    best = np.full(context.max(initial=-1) + 1, len(pair))
+    np.minimum.at(best, pair[order] // languages, rank)
+    return best
 
 
 def compile_trees(counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> ContextTrees:
@@ -85,7 +100,7 @@ def compile_trees(counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> Con
     parts = [symbol[gram >> shift & 255] for shift in (24, 16, 8, 0)]
 
     # Row 0 is the uniform code; then the empty context, and at each further
-    # depth the contexts seen most.  ``node_of`` maps every context of the
+    # depth the contexts seen most in any one language.  ``node_of`` maps every context of the
     # current depth to its row, or to that of its longest known suffix.
     chance = np.full((1, len(languages), size), 1 / size)
     node_of = np.zeros(1, np.int64)
@@ -94,7 +109,7 @@ def compile_trees(counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> Con
         for part in parts[ORDER - depth : ORDER]:
             context = context * size + part
         seen, index = np.unique(context, return_inverse=True)
-        kept = np.sort(np.argsort(-np.bincount(index, n), kind="stable")[:max_contexts])
+        kept = np.sort(np.argsort(_best_ranks(index, lang, n), kind="stable")[:max_contexts])
         place = np.full(len(seen), -1)
         place[kept] = np.arange(len(kept))
         row = place[index]

@@ -258,6 +258,15 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert found.where("lang = f.lang_pred").count() == 40
 
 
+def test_a_language_with_few_documents_keeps_its_contexts(spark):
+    rows = [(prose(30, "abcde"), "one") for _ in range(300)] + [(prose(30, "abxyz"), "two") for _ in range(6)]
+    made = spark.createDataFrame(rows, "text string, lang string")
+    trees = language_id.train_context_trees(made, max_contexts=60, max_grams=400)
+    new = spark.createDataFrame([(prose(30, "abxyz"),) for _ in range(20)], "text string")
+    found = new.select(language_id.identify_language(trees, F.col("text")).alias("f"))
+    assert found.where("f.lang_pred = 'two'").count() == 20
+
+
 def test_rules_reject_symbols_and_keep_prose(spark):
     texts = [(i, "\n".join(prose(15) for _ in range(8))) for i in range(40)]
     texts += [(i, "\n".join(prose(15).replace(" ", "$$$ ") for _ in range(8))) for i in range(40, 60)]
