@@ -5,12 +5,14 @@ of a conditional random field over line features; a document is kept when
 content lines hold at least ``min_content`` of its word characters.  The field
 is trained on a bounded sample of documents whose lines carry weak tags: a line
 made of symbols, capitals, separators or one repeated word counts as
-boilerplate.  The chain then smooths single odd lines inside running prose.
+boilerplate, and so does a short one without a sentence end, or one that many
+different documents have.  The chain then smooths single odd lines inside running prose.
 
 Null and empty texts have no words, fail the word limit and are not kept.
 Repeated rows get the same verdict each, as a verdict depends on the text only.
 """
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +26,12 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_CONTENT = 0.5
 TRAINING_DOCS = 600
+#: A line in so many different texts is boilerplate; so is one of fewer words
+#: than ``FRAGMENT_WORDS`` that does not end a sentence.
+RECURRING_TEXTS = 20
+FRAGMENT_WORDS = 6
+#: Words in a row whose variety is measured; over more, prose repeats itself too.
+VARIETY_WORDS = 100
 
 VERDICT_DDL = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -47,6 +55,16 @@ class LineModel:
     move: np.ndarray
 
 
+def _distinct_words(words: list[bytes]) -> int:
+    return sum(len(set(words[at : at + VARIETY_WORDS])) for at in range(0, len(words), VARIETY_WORDS))
+
+
+def line_digests(data: bytes) -> list[bytes]:
+    """A digest of each line that has a word, whatever its white space."""
+    lines = [words for line in data.split(b"\n") if (words := line.split())]
+    return [hashlib.blake2b(b" ".join(words), digest_size=8).digest() for words in lines]
+
+
 def line_features(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Features of each line that has a word, and its number of word bytes."""
     lines = [words for line in data.split(b"\n") if (words := line.split())]
@@ -62,7 +80,7 @@ def line_features(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     n_words = np.fromiter(map(len, lines), np.int64, len(lines))
     # Symbols are counted per word, the other classes per byte.
     symbols *= sizes / n_words
-    distinct = np.fromiter((len(set(words)) for words in lines), np.int64, len(lines)) / n_words
+    distinct = np.fromiter(map(_distinct_words, lines), np.int64, len(lines)) / n_words
     features = np.stack(
         [
             np.ones(len(sizes)),
@@ -79,30 +97,33 @@ def line_features(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return features, sizes - n_words + 1
 
 
-def weak_tags(features: np.ndarray) -> np.ndarray:
-    """1 for lines that look like prose, 0 for symbol, capital or repeat lines."""
-    _, symbols, upper, digits, repeats, *_ = features.T
-    return ((symbols < 0.5) & (upper < 1.2) & (digits < 1.2) & (repeats < 0.5)).astype(np.int64)
+def weak_tags(features: np.ndarray, recurring: np.ndarray) -> np.ndarray:
+    """1 for lines that look like prose, 0 for symbol, capital or repeat lines,
+    fragments and lines that recur in many documents."""
+    _, symbols, upper, digits, repeats, _, length, ended = features.T
+    fragment = (length < np.log1p(FRAGMENT_WORDS - 0.5) / 4) & (ended == 0)
+    plain = (symbols < 0.5) & (upper < 1.2) & (digits < 1.2) & (repeats < 0.5)
+    return (plain & ~fragment & ~recurring).astype(np.int64)
 
 
-def fit_line_model(documents: list[np.ndarray], steps: int = 80, rate: float = 1.0) -> LineModel:
-    """Maximum conditional likelihood by gradient ascent over tagged documents.
+def fit_line_model(documents: list[tuple[np.ndarray, np.ndarray]], steps: int = 80, rate: float = 1.0) -> LineModel:
+    """Maximum conditional likelihood by gradient ascent over documents, each
+    given as its lines' features and tags.
 
     Forward and backward passes run over all sequences at once, padded to the
     longest one.  Without any sequence the weights follow the tagging rule.
     """
     emit, move = np.zeros((8, 2)), np.zeros((2, 2))
-    documents = [features for features in documents if len(features)]
     if not documents:
         emit[:, 0], emit[0, 1] = [0, 2, 1, 1, 2, 0, 0, 0], 1.4
         return LineModel(emit, move)
-    longest = max(map(len, documents))
+    longest = max(len(features) for features, _ in documents)
     x = np.zeros((len(documents), longest, 8))
     tags = np.zeros((len(documents), longest), np.int64)
     real = np.zeros((len(documents), longest), bool)
-    for row, features in enumerate(documents):
+    for row, (features, given) in enumerate(documents):
         x[row, : len(features)], real[row, : len(features)] = features, True
-        tags[row, : len(features)] = weak_tags(features)
+        tags[row, : len(features)] = given
     onehot = np.eye(2)[tags] * real[..., None]
     pairs = real[:, 1:, None, None]
     wanted_move = np.einsum("nti,ntj->ij", onehot[:, :-1], onehot[:, 1:])
@@ -187,6 +208,27 @@ def judge(model: LineModel, text: str | None, min_content: float) -> tuple:
     )
 
 
+def recurring_lines(docs: DataFrame, wanted: set[bytes]) -> set[bytes]:
+    """Those of the wanted lines, given as digests, that many texts have; all
+    documents are counted, equal texts once."""
+
+    def find(batches):
+        for batch in batches:
+            found = set()
+            for text in batch["text"].dropna():
+                data = text.encode()
+                lines = wanted.intersection(line_digests(data))
+                if lines:
+                    digest = hashlib.blake2b(data, digest_size=8).digest()
+                    found.update((line, digest) for line in lines)
+            yield pd.DataFrame(list(found), columns=["line", "owner"])
+
+    texts = docs.select(F.col("text").cast("string"))
+    owners = texts.mapInPandas(find, "line binary, owner binary").distinct()
+    many = owners.groupBy("line").count().where(F.col("count") >= RECURRING_TEXTS)
+    return {bytes(row.line) for row in many.collect()}
+
+
 def train_line_model(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> LineModel:
     """Fit the field on about ``max_docs`` documents, chosen by a hash of the
     row, so the same table always gives the same model."""
@@ -199,16 +241,25 @@ def train_line_model(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> LineMode
         for batch in batches:
             for text in batch["text"].dropna():
                 # A sequence longer than this is trained on in several pieces.
-                found = line_features(text.encode())[0]
+                found, lines = line_features(text.encode())[0], line_digests(text.encode())
                 if not len(found):
                     continue
+                places = range(0, len(found), 64)
                 yield pd.DataFrame(
-                    {"x": [found[at : at + 64].ravel() for at in range(0, len(found), 64)]}
+                    {
+                        "x": [found[at : at + 64].ravel() for at in places],
+                        "lines": [lines[at : at + 64] for at in places],
+                    }
                 )
 
-    found = chosen.mapInPandas(features, "x array<double>")
-    rows = found.orderBy(F.xxhash64("x"), "x").limit(4 * max_docs).collect()
-    return fit_line_model([np.array(row.x).reshape(-1, 8) for row in sorted(rows)])
+    found = chosen.mapInPandas(features, "x array<double>, lines array<binary>")
+    rows = sorted(found.orderBy(F.xxhash64("x"), "x", "lines").limit(4 * max_docs).collect())
+    recurring = recurring_lines(docs, {bytes(line) for row in rows for line in row.lines})
+    documents = []
+    for row in rows:
+        x = np.array(row.x).reshape(-1, 8)
+        documents.append((x, weak_tags(x, np.array([bytes(line) in recurring for line in row.lines]))))
+    return fit_line_model(documents)
 
 
 def quality_verdict(model: LineModel, text: Column, min_content: float = MIN_CONTENT) -> Column:

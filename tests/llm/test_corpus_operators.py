@@ -276,6 +276,19 @@ def test_rules_reject_symbols_and_keep_prose(spark):
     assert sorted(kept) == list(range(40))
 
 
+def test_rules_reject_menus_and_keep_prose_on_one_long_line(spark):
+    texts = ["\n".join(prose(15) for _ in range(8)) for _ in range(40)]
+    vocabulary = prose(400).split()
+    texts += [" ".join(RNG.choices(vocabulary, k=5000)) + "." for _ in range(5)]
+    # Made-up menus: the same entries in another order on every page.
+    entries = [prose(3)[:-1] for _ in range(40)]
+    texts += ["\n".join(RNG.sample(entries, 30)) for _ in range(40)]
+    made = table(spark, list(enumerate(texts)))
+    verdict = quality_rules.quality_verdict(quality_rules.train_line_model(made), F.col("text"))
+    kept = [r.doc_id for r in made.where(verdict["kept"]).select("doc_id").collect()]
+    assert sorted(kept) == list(range(45))
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     made = table(spark, [(i, prose(RNG.randint(1, 60))) for i in range(400)])
     rows = sharding.kd_tree_shards(made, shards=5).collect()
