@@ -16,6 +16,7 @@ from roadwatch.llm import (
     repeated_bytes,
     repeated_words,
     sharding,
+    spelling_variants,
 )
 from roadwatch.sources.tables import read_table
 
@@ -101,3 +102,8 @@ def without_known_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 200-byte strings found elsewhere."""
     return repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def spelling_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every common word with its near words, its usual form and its root."""
+    return spelling_variants.spelling_variants(read_table(spark, data_dir, "documents"))
