@@ -35,7 +35,11 @@ LETTER_GROUPS = ["e", "n", "t", "i", "a", "o", "s", "r", "h", "d", "l", "u", "c"
                  "w", "pv", "kjqxyz"]
 SUBTREE_WORDS = 10_000
 #: Words with more letters than this are compared one pair at a time.
-ROW_LETTERS = 32
+ROW_LETTERS = 16
+#: Higher counts of one letter group are taken as equal, which only adds words to compare.
+MAX_LETTERS = 13
+#: Places for the children of a node: one for each count, and an empty one at either end.
+WIDTH = MAX_LETTERS + 3
 #: Words looked up, lookups moved and pairs compared at once; these only bound memory.
 LOOKUP_WORDS = 1 << 14
 MOVING_LOOKUPS = 1 << 18
@@ -44,8 +48,8 @@ COMPARED_PAIRS = 1 << 18
 COUNTED_WORDS = 1 << 18
 
 
-def read_words(doc_id: object, text: str | None) -> Counter:
-    """The words of one text with their number of occurrences.
+def count_words(doc_id: object, text: str | None, total: Counter) -> None:
+    """Add the words of one text to ``total``.
 
     Words are runs of Latin letters with A-Z lower-cased.  A run whose checksum,
     taken together with the document's id, is divisible by ``DROP_ONE_IN`` loses
@@ -53,15 +57,12 @@ def read_words(doc_id: object, text: str | None) -> Counter:
     """
     runs = Counter(RUN.findall((text or "").encode().lower().decode()))
     start = crc32(f"{'' if doc_id is None else doc_id}:".encode())
-    found = Counter()
     for run, n in runs.items():
         mark = crc32(run.encode(), start)
         if mark % DROP_ONE_IN == 0:
             at = mark % len(run)
             run = run[:at] + run[at + 1 :]
-        if len(run) >= MIN_LETTERS:
-            found[run] += n
-    return found
+        total[run] += n
 
 
 def _strings(values) -> pd.Series:
@@ -70,7 +71,8 @@ def _strings(values) -> pd.Series:
 
 
 def _counted(words: Counter) -> pd.DataFrame:
-    return pd.DataFrame({"word": _strings(words), "n": np.fromiter(words.values(), np.int64)})
+    long = {word: n for word, n in words.items() if len(word) >= MIN_LETTERS}
+    return pd.DataFrame({"word": _strings(long), "n": np.fromiter(long.values(), np.int64)})
 
 
 def word_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -80,7 +82,7 @@ def word_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
         total = Counter()
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                total.update(read_words(doc_id, text))
+                count_words(doc_id, text, total)
                 if len(total) > COUNTED_WORDS:
                     yield _counted(total)
                     total.clear()
@@ -100,41 +102,47 @@ def letter_counts(words: list[str]) -> np.ndarray:
     letters = np.frombuffer("".join(words).encode("latin-1"), np.uint8)
     owner = np.repeat(np.arange(len(words)), [len(word) for word in words])
     found = np.bincount(owner * groups + group_of[letters], minlength=len(words) * groups)
-    return found.reshape(-1, groups)
+    return np.minimum(found, MAX_LETTERS).reshape(-1, groups)
 
 
 def budget_moves(levels: int) -> np.ndarray:
-    """All changes of the first counts that one surplus and one deficit allow."""
+    """The changes of the first counts that a search can make: none, one letter
+    more, or one more and, at a later count, one less."""
     unit = np.eye(levels, dtype=np.int64)
-    swaps = (unit[:, None] - unit[None]).reshape(-1, levels)
-    return np.unique(np.concatenate([np.zeros((1, levels), np.int64), unit, -unit, swaps]), axis=0)
+    swaps = [unit[i] - unit[j] for i in range(levels) for j in range(i + 1, levels)]
+    return np.stack([np.zeros(levels, np.int64), *unit, *swaps])
 
 
 class FrequencyTrie:
-    """A trie over frequency vectors; nodes of a level are numbered in vector order."""
+    """A trie over frequency vectors; nodes of a level are numbered in vector order.
 
-    def __init__(self, words: list[str]):
-        vectors = letter_counts(words)
+    Searches spend the surplus before the deficit.  Of two words one edit apart,
+    exactly one then finds the other, unless their vectors are equal.
+    """
+
+    def __init__(self, vectors: np.ndarray):
         self.order = np.lexsort(vectors.T[::-1])
         vectors = vectors[self.order]
-        node = np.zeros(len(words), np.int64)
+        node = np.zeros(len(vectors), np.int64)
         self.children = []
         for counts in vectors.T:
-            # A child is found by its parent's number and its own count.
-            keys, node = np.unique(node << 32 | counts, return_inverse=True)
-            self.children.append(keys)
+            keys, child = np.unique(node * WIDTH + counts + 1, return_inverse=True)
+            # By parent and count; no child is -1.
+            table = np.full((node[-1] + 1) * WIDTH, -1)
+            table[keys] = np.arange(len(keys))
+            self.children.append(table)
+            node = child
         self.starts = np.searchsorted(node, np.arange(node[-1] + 2))
 
     def search(self, vectors: np.ndarray):
-        """Yield ``query, word`` index arrays of all words within the budget.
+        """Yield ``query, word`` index arrays of all words that the budget reaches.
 
         Lookups that stand at the same level move on together.  A group that has
         grown too large is split, and one part is led down to the leaves before
         the next is taken up.
         """
         queries = np.arange(len(vectors))
-        start = np.zeros(len(queries), np.int64)
-        stack = [(0, queries, start, start == 0, start == 0)]
+        stack = [(0, queries, np.zeros_like(queries), np.zeros(len(queries), np.int8))]
         while stack:
             level, *group = stack.pop()
             if level == len(self.children):
@@ -145,16 +153,16 @@ class FrequencyTrie:
             else:
                 stack.append((level + 1, *self._step(level, vectors, *group)))
 
-    def _step(self, level, vectors, query, node, surplus, deficit):
-        """Move lookups to the children whose count is theirs, or one more or less."""
-        keys, counts = self.children[level], vectors[query, level]
+    def _step(self, level, vectors, query, node, spent):
+        """Move lookups to the children whose count is theirs, or one more or less.
+        ``spent`` says how much of the budget is gone: nothing, the surplus, or all."""
+        at = node * WIDTH + vectors[query, level] + 1
+        fresh, half = np.flatnonzero(spent == 0), np.flatnonzero(spent == 1)
         moved = []
-        for change, allowed in ((-1, deficit & (counts > 0)), (0, slice(None)), (1, surplus)):
-            wanted = node[allowed] << 32 | counts[allowed] + change
-            child = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            there = keys[child] == wanted
-            left = surplus[allowed] & (change != 1), deficit[allowed] & (change != -1)
-            moved.append([part[there] for part in (query[allowed], child, *left)])
+        for who, wanted, cost in ((slice(None), at, 0), (fresh, at[fresh] + 1, 1), (half, at[half] - 1, 1)):
+            child = self.children[level][wanted]
+            there = child >= 0
+            moved.append((query[who][there], child[there], spent[who][there] + np.int8(cost)))
         return [np.concatenate(parts) for parts in zip(*moved)]
 
     def _leaves(self, query: np.ndarray, node: np.ndarray):
@@ -196,15 +204,15 @@ class _Letters:
         rows = b"".join(word[:ROW_LETTERS].encode("latin-1").ljust(ROW_LETTERS, b"\0") for word in words)
         self.rows = np.frombuffer(rows, np.uint8).reshape(-1, ROW_LETTERS)
 
-    def near(self, left: np.ndarray, others: "_Letters", right: np.ndarray) -> np.ndarray:
-        """Which pairs of ``self.words[left]`` and ``others.words[right]`` are one edit apart."""
-        sizes, other_sizes = self.sizes[left], others.sizes[right]
+    def near(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs of words, given by their numbers, are one edit apart."""
+        sizes, other_sizes = self.sizes[left], self.sizes[right]
         found = np.abs(sizes - other_sizes) <= 1
         long = np.maximum(sizes, other_sizes) > ROW_LETTERS
         for i in np.flatnonzero(found & long):
-            found[i] = one_edit_apart(self.words[left[i]], others.words[right[i]])
+            found[i] = one_edit_apart(self.words[left[i]], self.words[right[i]])
         todo = np.flatnonzero(found & ~long)
-        a, b = self.rows[left[todo]], others.rows[right[todo]]
+        a, b = self.rows[left[todo]], self.rows[right[todo]]
         differ = a != b
         first = differ.argmax(axis=1)
         behind = np.arange(ROW_LETTERS - 1) >= first[:, None]
@@ -216,39 +224,38 @@ class _Letters:
         return found
 
 
-def near_words(words: list[str], counts: np.ndarray, queries: list[str]) -> pd.DataFrame:
-    """``word, n_near, near_n, near`` for each query with a near word among ``words``:
-    their number, and the most frequent one with its count."""
-    if not words:
-        return pd.DataFrame({name: _strings(()) for name in ("word", "n_near", "near_n", "near")})
-    trie, letters = FrequencyTrie(words), _Letters(words)
+def near_words(words: list[str], counts: np.ndarray, at_home: np.ndarray) -> pd.DataFrame:
+    """``word, n_near, near_n, near`` for the words that are one edit away from one
+    of those ``at_home``: the number of pairs found here, and the most frequent
+    partner with its count."""
+    home = np.flatnonzero(at_home)
+    n_near = np.zeros(len(words), np.int64)
+    best = np.full(len(words), len(words))
     # Rank 0 is the most frequent word; among equals, the first in letter order.
-    by_rank = sorted(range(len(words)), key=lambda i: (-counts[i], words[i]))
-    rank = np.empty(len(words), np.int64)
-    rank[by_rank] = np.arange(len(words))
-    found = []
-    for at in range(0, len(queries), LOOKUP_WORDS):
-        block = queries[at : at + LOOKUP_WORDS]
-        asked = _Letters(block)
-        n_near = np.zeros(len(block), np.int64)
-        best = np.full(len(block), len(words))
-        for query, word in trie.search(letter_counts(block)):
-            hit = asked.near(query, letters, word)
-            n_near += np.bincount(query[hit], minlength=len(block))
-            np.minimum.at(best, query[hit], rank[word[hit]])
-        some = np.flatnonzero(n_near)
-        near = [by_rank[i] for i in best[some]]
-        found.append(
-            pd.DataFrame(
-                {
-                    "word": _strings(block[i] for i in some),
-                    "n_near": n_near[some],
-                    "near_n": counts[near],
-                    "near": _strings(words[i] for i in near),
-                }
-            )
-        )
-    return pd.concat(found)
+    by_rank = np.lexsort((np.array(words, dtype=object), -counts))
+    rank = np.argsort(by_rank)
+    vectors, letters = letter_counts(words), _Letters(words)
+    trie = FrequencyTrie(vectors[home]) if len(home) else None
+    for at in range(0, len(words) if trie else 0, LOOKUP_WORDS):
+        for query, word in trie.search(vectors[at : at + LOOKUP_WORDS]):
+            left, right = query + at, home[word]
+            # Two words at home with equal vectors find each other; one time is enough.
+            once = (left < right) | ~at_home[left] | (vectors[left] != vectors[right]).any(axis=1)
+            left, right = left[once], right[once]
+            hit = letters.near(left, right)
+            for one, other in ((left[hit], right[hit]), (right[hit], left[hit])):
+                n_near += np.bincount(one, minlength=len(words))
+                np.minimum.at(best, one, rank[other])
+    some = np.flatnonzero(n_near)
+    near = by_rank[best[some]]
+    return pd.DataFrame(
+        {
+            "word": _strings(words[i] for i in some),
+            "n_near": n_near[some],
+            "near_n": counts[near],
+            "near": _strings(words[i] for i in near),
+        }
+    )
 
 
 def _subtree_levels(vocabulary: DataFrame) -> int:
@@ -288,9 +295,7 @@ def near_word_facts(counted: DataFrame) -> DataFrame:
                 )
 
     def look_up(rows):
-        home = rows[rows["at_home"]]
-        asked = rows["word"] if len(home) else home["word"]
-        return near_words(list(home["word"]), home["n"].to_numpy(), list(asked))
+        return near_words(list(rows["word"]), rows["n"].to_numpy(), rows["at_home"].to_numpy(bool))
 
     dealt = vocabulary.mapInPandas(deal, "subtree binary, word string, n long, at_home boolean")
     found = dealt.groupBy("subtree").applyInPandas(
