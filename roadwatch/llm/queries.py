@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm import (
+    collocations,
     exact_dedup,
     language_id,
     mixing,
@@ -107,3 +108,8 @@ def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every common word with its near words, its usual form and its root."""
     return spelling_variants.spelling_variants(read_table(spark, data_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-joined phrases of each language, with the counts behind their scores."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
