@@ -16,6 +16,7 @@ from roadwatch.llm import (
     quality_rules,
     repeated_bytes,
     repeated_words,
+    secret_scan,
     sharding,
     spelling_variants,
 )
@@ -113,3 +114,26 @@ def spelling_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-joined phrases of each language, with the counts behind their scores."""
     return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets found in every document: how many of each pattern, a digest of
+    the patterns' findings, and the places of all findings."""
+    docs = read_table(spark, data_dir, "documents")
+    network = secret_scan.train_secret_network(secret_scan.pattern_findings(docs))
+    found = docs.select("doc_id", secret_scan.secrets_in(network, F.col("text")).alias("found"))
+
+    def listed(findings: Column) -> Column:
+        places = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(places, ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("found", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter("found", lambda f: f["kind"] != "network")
+    return found.select(
+        "doc_id",
+        *(of_kind(kind) for kind in ("assign", "access", "hex")),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
