@@ -39,3 +39,30 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(os.path.dirname(path), exist_ok=True)
     return path
+
+
+def _path(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder stands at ``path``, in any storage that Spark reaches."""
+    target, files = _path(spark, path)
+    return files.exists(target)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder ``path`` and those above it where they are missing."""
+    target, files = _path(spark, path)
+    files.mkdirs(target)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; readers see all of it at ``target`` or nothing."""
+    if exists(spark, target):
+        raise FileExistsError(target)
+    to, files = _path(spark, target)
+    files.mkdirs(to.getParent())
+    if not files.rename(_path(spark, source)[0], to):
+        raise OSError(f"{source} could not be moved to {target}")

@@ -1,21 +1,27 @@
-"""Streaming jobs over a landing folder of line batches.
+"""Streaming jobs over a landing folder of uploads.
 
 Layout of a job folder (all paths are arguments):
 
-* ``bronze``: the ingest stream's table: one row per line, typed reports
-  beside quarantined lines (``quarantined`` is true).  It is the only
-  reader of the raw uploads; each upload becomes one part file.
-* one result stream per detector, each reading ``bronze`` one upload per
-  micro-batch, with a checkpoint of its own and an appending CSV sink.
-
-Every query runs with ``availableNow`` and so processes exactly what has
-arrived; running it again resumes from its checkpoint.  ``finish`` drops the
+* ``bronze``: one folder per micro-batch of the ingest, the only reader of the raw
+  uploads.  It holds one row per line, typed reports beside quarantined lines
+  (``quarantined`` is true), with the marks of their upload that decide what is
+  late (:mod:`roadwatch.streaming.arrivals`).  A folder appears whole and once.
+* ``uploads``: one row per upload in the order in which they count.
+* one result stream per detector, each reading ``bronze``, with a checkpoint of
+  its own and an appending CSV sink.
+
+:func:`run_stream_job` processes exactly what has arrived and resumes from its
+checkpoints when it is run again; :func:`start_live_job` keeps going.  In both, the
+result streams run side by side, so none waits for another.  ``finish`` drops the
 end-of-input marker so that sessions still open are closed and written.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadwatch.defaults import (
@@ -30,6 +36,7 @@ from roadwatch.defaults import (
 from roadwatch.functions.eventtime import event_timestamp
 from roadwatch.operators.detectors import fines_from_extents
 from roadwatch.sources.ingest import INGEST_SCHEMA, ingest_rows
+from roadwatch.sources.storage import exists, make_folder, move
 from roadwatch.schema import (
     ACCIDENT_COLUMNS,
     ACCIDENTS,
@@ -39,6 +46,7 @@ from roadwatch.schema import (
     SPEED_FINES,
 )
 from roadwatch.streaming import state as st
+from roadwatch.streaming.arrivals import MARKS, place_uploads, uploads_before
 from roadwatch.streaming.source import (
     read_arriving,
     read_line_stream,
@@ -52,30 +60,39 @@ from roadwatch.streaming.source import (
 cloudpickle.register_pickle_by_value(st)
 
 WATERMARK_DELAY = "1 millisecond"
-#: Groups over which the listing of late reports is spread.
-LATE_PARTS = 1024
+BRONZE_SCHEMA = (
+    f"{INGEST_SCHEMA}, path string, uploaded_at timestamp, arrival long, zone_mark int, stop_mark int"
+)
+#: Keeps the state of streams on the executors' disks, with changes written to the checkpoint.
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def read_bronze(spark: SparkSession, job_dir: str) -> DataFrame:
-    """The bronze table as a stream of typed reports, one upload per
-    micro-batch, and the end marker once the job has written it."""
-    bronze = read_arriving(spark, f"{job_dir}/bronze", INGEST_SCHEMA)
-    return with_control(spark, bronze, INGEST_SCHEMA, job_dir).where(~F.col("quarantined"))
+    """The bronze table as a stream of typed reports with the marks of their
+    uploads, and the end marker once the job has written it."""
+    bronze = read_arriving(spark, f"{job_dir}/bronze", BRONZE_SCHEMA)
+    return with_control(spark, bronze, BRONZE_SCHEMA, job_dir).where(~F.col("quarantined"))
 
 
-def _timed(reports: DataFrame) -> DataFrame:
+def _timed(reports: DataFrame, time: str = "time") -> DataFrame:
     ts = F.when(F.col("marker"), F.timestamp_seconds(F.lit(st.END_S))).otherwise(
-        event_timestamp(F.col("time"), st.OFFSET_S)
+        event_timestamp(F.col(time), st.OFFSET_S)
     )
     return reports.withColumn("ts", ts).withWatermark("ts", WATERMARK_DELAY)
 
 
-def _zone(reports: DataFrame, first_seg: int, last_seg: int) -> DataFrame:
-    return _timed(reports.where(F.col("marker") | F.col("seg").between(first_seg, last_seg)))
+#: Per detector that drops late reports: its reports, and the mark they must reach.
+LATE_RULES = {
+    "avg_speed_fines": (f"seg BETWEEN {ZONE_FIRST_SEG} AND {ZONE_LAST_SEG}", "zone_mark"),
+    "accidents": ("spd = 0", "stop_mark"),
+}
 
 
-def _stopped(reports: DataFrame) -> DataFrame:
-    return _timed(reports.where(F.col("marker") | (F.col("spd") == F.lit(0))))
+def _in_time(reports: DataFrame, rule: str) -> DataFrame:
+    wanted, mark = LATE_RULES[rule]
+    not_late = F.col(mark).isNull() | (F.col("time") >= F.col(mark))
+    return reports.where(F.col("marker") | (F.expr(wanted) & not_late))
 
 
 def speed_fine_stream(reports: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame:
@@ -85,41 +102,27 @@ def speed_fine_stream(reports: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame
     )
 
 
-def zone_session_stream(
-    reports: DataFrame,
-    first_seg: int = ZONE_FIRST_SEG,
-    last_seg: int = ZONE_LAST_SEG,
-    gap_s: int = SESSION_GAP_S,
-    window_lateness: bool = False,
-) -> DataFrame:
+def _sessions(timed: DataFrame, step) -> DataFrame:
+    return timed.groupBy("vid", "xway", "dir", "marker").applyInPandasWithState(
+        step, st.SESSION_OUTPUT, st.SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def zone_session_stream(reports: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Closed zone sessions with their extremes, each emitted once.
 
-    ``window_lateness`` switches to the rule of a classic event-time session
-    window (see :func:`roadwatch.streaming.state.session_step`)."""
-    return (
-        _zone(reports, first_seg, last_seg)
-        .select("vid", "xway", "dir", "marker", "line_no", "time", "pos", "seg", "ts")
-        .groupBy("vid", "xway", "dir", "marker")
-        .applyInPandasWithState(
-            st.session_step(gap_s, window_lateness),
-            st.SESSION_OUTPUT,
-            st.SESSION_STATE,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+    Reports are joined into local sessions before they are exchanged, so that the
+    task of a very busy vehicle id receives few rows."""
+    track = _in_time(reports, "avg_speed_fines").select("vid", "xway", "dir", "marker", "time", "pos", "seg")
+    local = track.mapInPandas(st.local_sessions(gap_s), st.PARTIAL_SESSIONS)
+    return _sessions(_timed(local, "time2"), st.session_step(gap_s))
 
 
 def avg_speed_fine_stream(
-    reports: DataFrame,
-    first_seg: int = ZONE_FIRST_SEG,
-    last_seg: int = ZONE_LAST_SEG,
-    gap_s: int = SESSION_GAP_S,
-    limit: float = AVG_SPEED_LIMIT,
+    reports: DataFrame, gap_s: int = SESSION_GAP_S, limit: float = AVG_SPEED_LIMIT
 ) -> DataFrame:
     """Average-speed fines, each judged once when its session closes."""
-    sessions = zone_session_stream(reports, first_seg, last_seg, gap_s)
-    return fines_from_extents(sessions, first_seg, last_seg, limit)
+    return fines_from_extents(zone_session_stream(reports, gap_s), limit=limit)
 
 
 def accident_stream(
@@ -127,7 +130,7 @@ def accident_stream(
 ) -> DataFrame:
     """Accident alerts, each emitted as soon as its last report arrives."""
     return (
-        _stopped(reports)
+        _timed(_in_time(reports, "accidents"))
         .select("vid", "xway", "dir", "seg", "pos", "marker", "time", "ts")
         .groupBy("vid", "xway", "dir", "seg", "pos", "marker")
         .applyInPandasWithState(
@@ -146,11 +149,10 @@ def arrival_order_accident_stream(
 ) -> DataFrame:
     """Accident alerts with count windows in the order reports arrive, as
     :func:`roadwatch.operators.arrival.accidents_arrival_order` finds them;
-    nothing is late.  Every spot's last ``n - 1`` times stay in the state.  The
-    order holds across uploads when each is a micro-batch of its own."""
+    nothing is late.  Every spot's last ``n - 1`` times stay in the state."""
     return (
         reports.where(~F.col("marker") & (F.col("spd") == F.lit(0)))
-        .select("vid", "xway", "dir", "seg", "pos", "line_no", "time")
+        .select("vid", "xway", "dir", "seg", "pos", "arrival", "line_no", "time")
         .groupBy("vid", "xway", "dir", "seg", "pos")
         .applyInPandasWithState(
             st.arrival_stop_step(n, span_s),
@@ -166,31 +168,21 @@ def arrival_order_accident_stream(
 def late_report_stream(reports: DataFrame, rule: str) -> DataFrame:
     """Reports that the ``rule`` detector drops as late: query, line_id,
     time and the watermark (largest earlier time) each one missed."""
-    if rule == "avg_speed_fines":
-        timed = _zone(reports, ZONE_FIRST_SEG, ZONE_LAST_SEG)
-    elif rule == "accidents":
-        timed = _stopped(reports)
-    else:
-        raise ValueError(f"no late-data rule for {rule!r}")
-    # No state is kept by key, so the reports are dealt out evenly.
-    part = F.pmod(F.xxhash64("line_id"), F.lit(LATE_PARTS)).alias("part")
-    late = (
-        timed.select(part, "marker", "line_id", "time", "ts")
-        .groupBy("part", "marker")
-        .applyInPandasWithState(
-            st.late_step(), st.LATE_OUTPUT, st.LATE_STATE, "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    return late.select(F.lit(rule).alias("query"), "line_id", "time", "watermark")
+    wanted, mark = LATE_RULES[rule]
+    late = reports.where(~F.col("marker") & F.expr(wanted) & (F.col("time") < F.col(mark)))
+    return late.select(F.lit(rule).alias("query"), "line_id", "time", F.col(mark).alias("watermark"))
 
 
-def window_rule_avg_speed_fine_stream(reports: DataFrame) -> DataFrame:
+def window_rule_avg_speed_fine_stream(reports: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Average-speed fines as a classic event-time session-window job yields
     them on out-of-order arrival: a report is dropped only when its session
     window has already ended, and a session fires as soon as the largest
     earlier time reaches its end, so a report arriving later opens a new one."""
-    sessions = zone_session_stream(reports, window_lateness=True)
-    return fines_from_extents(sessions)
+    wanted, _ = LATE_RULES["avg_speed_fines"]
+    track = _timed(reports.where(F.col("marker") | F.expr(wanted))).select(
+        "vid", "xway", "dir", "marker", "arrival", "zone_mark", "line_no", "time", "pos", "seg", "ts"
+    )
+    return fines_from_extents(_sessions(track, st.window_session_step(gap_s)))
 
 
 def zone_session_counts(reports: DataFrame) -> DataFrame:
@@ -212,51 +204,120 @@ RESULT_STREAMS = {
 }
 
 
-def _run(frame: DataFrame, fmt: str, path: str, checkpoint: str) -> None:
-    writer = (
-        frame.writeStream.format(fmt)
-        .outputMode("append")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
+def _start(frame: DataFrame, fmt: str, path: str, checkpoint: str, live: bool) -> StreamingQuery:
+    spark = frame.sparkSession
+    if spark.conf.get(STATE_STORE, None) != DISK_STATE:
+        spark.conf.set(STATE_STORE, DISK_STATE)
+    writer = frame.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if fmt == "csv":
         writer = writer.option("header", "false")
-    writer.start().awaitTermination()
+    trigger = {"processingTime": "0 seconds"} if live else {"availableNow": True}
+    return writer.option("path", path).trigger(**trigger).start()
+
+
+def _land(job_dir: str):
+    """Function for ``foreachBatch`` that stores one micro-batch of ingested lines.
+
+    The lines are validated and stored once.  The finished rows, with the marks of
+    their uploads, then appear under ``bronze`` by a single move.  A batch that is
+    repeated after a failure finds its folder there, or builds it anew."""
+
+    def land(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        target = f"{job_dir}/bronze/batch={number}"
+        if exists(spark, target):
+            return
+        staged = f"{job_dir}/staged/{number}-{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(f"{staged}/rows")
+        rows = spark.read.schema(batch.schema).parquet(f"{staged}/rows")
+        uploads = place_uploads(rows, uploads_before(spark, f"{job_dir}/uploads", number))
+        journal = f"{job_dir}/uploads/batch={number}"
+        uploads.write.mode("overwrite").parquet(journal)
+        marks = spark.read.schema(uploads.schema).parquet(journal).select("path", *MARKS)
+        rows.join(marks, "path").write.parquet(f"{staged}/marked")
+        move(spark, f"{staged}/marked", target)
+
+    return land
+
+
+def start_ingest(
+    spark: SparkSession,
+    landing: str,
+    job_dir: str,
+    text: bool = False,
+    files_per_batch: int | None = None,
+    live: bool = True,
+) -> StreamingQuery:
+    """Start landing uploads in the bronze table.
+
+    Uploads are Parquet line batches or, with ``text``, plain text files.  A
+    micro-batch takes all that have arrived, or ``files_per_batch`` of them."""
+    for name in ("bronze", "uploads"):
+        make_folder(spark, f"{job_dir}/{name}")
+    read = read_text_stream if text else read_line_stream
+    rows = ingest_rows(read(spark, landing, files_per_batch), keep=("path", "uploaded_at"))
+    trigger = {"processingTime": "0 seconds"} if live else {"availableNow": True}
+    writer = rows.writeStream.option("checkpointLocation", f"{job_dir}/checkpoints/bronze")
+    return writer.foreachBatch(_land(job_dir)).trigger(**trigger).start()
 
 
 def run_ingest(
-    spark: SparkSession, landing: str, job_dir: str, text: bool = False, files_per_batch: int = 1
+    spark: SparkSession, landing: str, job_dir: str, text: bool = False, files_per_batch: int | None = None
 ) -> str:
-    """Land every arrived upload into the bronze table; returns its path.
-
-    Uploads are Parquet line batches or, with ``text``, plain text files, whose
-    lines keep their file's ``path``.  ``files_per_batch`` uploads are taken as one."""
-    bronze = f"{job_dir}/bronze"
-    if text:
-        rows = ingest_rows(read_text_stream(spark, landing, files_per_batch), keep=("path",))
-    else:
-        rows = ingest_rows(read_line_stream(spark, landing, files_per_batch))
-    _run(rows.coalesce(1), "parquet", bronze, f"{job_dir}/checkpoints/bronze")
-    return bronze
-
-
-def run_result(spark: SparkSession, job_dir: str, name: str, out_dir: str) -> str:
-    """Advance the ``name`` result stream over the bronze table; returns its CSV folder."""
-    path = f"{out_dir}/{name}.csv"
-    stream = RESULT_STREAMS[name](read_bronze(spark, job_dir))
-    _run(stream, "csv", path, f"{job_dir}/checkpoints/{name}")
-    return path
+    """Land every arrived upload in the bronze table; returns its path."""
+    start_ingest(spark, landing, job_dir, text, files_per_batch, live=False).awaitTermination()
+    return f"{job_dir}/bronze"
+
+
+def start_results(
+    spark: SparkSession, job_dir: str, names: list[str], out_dir: str, live: bool = True
+) -> list[StreamingQuery]:
+    """Start the named result streams over the bronze table, all at the same time."""
+    return [
+        _start(
+            RESULT_STREAMS[name](read_bronze(spark, job_dir)),
+            "csv",
+            result_path(out_dir, name),
+            f"{job_dir}/checkpoints/{name}",
+            live,
+        )
+        for name in names
+    ]
+
+
+def result_path(out_dir: str, name: str) -> str:
+    """The CSV folder of a result stream."""
+    return f"{out_dir}/{name}.csv"
+
+
+def _advance(spark: SparkSession, job_dir: str, names: list[str], out_dir: str) -> None:
+    for query in start_results(spark, job_dir, names, out_dir, live=False):
+        query.awaitTermination()
 
 
 def run_late(spark: SparkSession, job_dir: str, rule: str, out_dir: str) -> str:
     """Advance the late-report listing of ``rule``; returns its folder."""
     path = f"{out_dir}/late-{rule}"
     stream = late_report_stream(read_bronze(spark, job_dir), rule)
-    _run(stream, "parquet", path, f"{job_dir}/checkpoints/late-{rule}")
+    _start(stream, "parquet", path, f"{job_dir}/checkpoints/late-{rule}", live=False).awaitTermination()
     return path
 
 
+def start_live_job(
+    spark: SparkSession,
+    landing: str,
+    job_dir: str,
+    out_dir: str,
+    results: list[str] = (SPEED_FINES, AVG_SPEED_FINES, ACCIDENTS),
+    text: bool = False,
+) -> list[StreamingQuery]:
+    """Start the ingest and all result streams, which go on until they are stopped.
+
+    Each result is written as soon as its own stream has it."""
+    ingest = start_ingest(spark, landing, job_dir, text)
+    return [ingest, *start_results(spark, job_dir, results, out_dir)]
+
+
 def run_stream_job(
     spark: SparkSession,
     landing: str,
@@ -265,19 +326,18 @@ def run_stream_job(
     results: list[str] = (SPEED_FINES, AVG_SPEED_FINES, ACCIDENTS),
     finish: bool = False,
     text: bool = False,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> dict[str, str]:
-    """Ingest what has arrived and advance each result stream; with
+    """Ingest what has arrived and advance all result streams side by side; with
     ``finish``, also close every open session.  ``text`` says that uploads are
-    text files.  With more than one of ``files_per_batch``, lateness is judged
-    once for so many uploads.  Returns result folders.
+    text files.  Returns result folders.
 
     The end marker goes straight to the result streams, after they have read all
     that was ingested; an upload that arrives meanwhile is left for another job.
     """
     run_ingest(spark, landing, job_dir, text, files_per_batch)
-    paths = {name: run_result(spark, job_dir, name, out_dir) for name in results}
+    _advance(spark, job_dir, results, out_dir)
     if finish:
-        write_end_marker(spark, INGEST_SCHEMA, job_dir)
-        paths = {name: run_result(spark, job_dir, name, out_dir) for name in results}
-    return paths
+        write_end_marker(spark, BRONZE_SCHEMA, job_dir)
+        _advance(spark, job_dir, results, out_dir)
+    return {name: result_path(out_dir, name) for name in results}

@@ -1,11 +1,13 @@
 """Per-key state functions for ``applyInPandasWithState``.
 
-Event time inside the streams is ``time`` seconds plus :data:`OFFSET_S`, so
-that every int time maps to a positive timestamp: the first watermark is the
-epoch, and nothing may look late before any report was seen.  With a 1 ms
-watermark delay, the watermark ``W`` of a micro-batch is ``(M + OFFSET_S) *
-1000 - 1`` where ``M`` is the largest time kept from earlier batches; a report
-is late exactly when ``(time + OFFSET_S) * 1000 <= W``, i.e. ``time < M``.
+Reports reach these functions with the marks of their upload (see
+:mod:`roadwatch.streaming.arrivals`), so lateness never depends on which uploads
+share a micro-batch.  The watermark only tells when state can be let go.
+
+Event time inside the streams is ``time`` seconds plus :data:`OFFSET_S`, so that
+every int time maps to a positive timestamp: the first watermark is the epoch.
+With a 1 ms watermark delay, the watermark ``W`` of a micro-batch is ``(M +
+OFFSET_S) * 1000 - 1`` where ``M`` is the largest time of earlier micro-batches.
 """
 
 import json
@@ -18,13 +20,6 @@ OFFSET_S = 2**31 + 1
 END_S = 2**33
 
 
-def earlier_max(watermark_ms: int) -> int | None:
-    """``M``, the largest time kept from earlier batches, or None before any."""
-    if watermark_ms <= 0:
-        return None
-    return (watermark_ms + 1) // 1000 - OFFSET_S
-
-
 def _deadline_ms(time_s):
     # The watermark passes this once M > time_s.
     return (time_s + OFFSET_S) * 1000
@@ -42,67 +37,126 @@ SESSION_OUTPUT = (
 SESSION_STATE = "sessions string"
 
 
-def session_step(gap_s: int, window_lateness: bool = False):
-    """State function closing gap-separated sessions per (vid, xway, dir, marker).
+#: A session's extremes and number of reports, in the order in which state holds them.
+EXTENTS = ["time1", "time2", "pos_min", "pos_max", "seg_min", "seg_max", "n_reports"]
+KEY = ["vid", "xway", "dir"]
+PARTIAL_SESSIONS = "vid int, xway int, dir int, marker boolean, " + ", ".join(f"{c} long" for c in EXTENTS)
+
+
+def local_sessions(gap_s: int):
+    """Function for ``mapInPandas`` that joins the reports of each Arrow batch into
+    sessions per vehicle, highway and direction, so that far fewer rows are
+    exchanged.  Markers pass through."""
+
+    def join(batches):
+        for batch in batches:
+            markers = batch[batch["marker"]]
+            found = batch[~batch["marker"]].sort_values([*KEY, "time"])
+            keys, time = found[KEY].to_numpy("int64"), found["time"].to_numpy("int64")
+            new = (keys[1:] != keys[:-1]).any(axis=1) | (np.diff(time) > gap_s)
+            starts = np.flatnonzero(np.concatenate([np.ones(min(len(time), 1), bool), new]))
+            columns = dict(zip(KEY, keys[starts].T.astype("int32"))) | {"marker": False}
+            for name, column in (("time", time), ("pos", found["pos"]), ("seg", found["seg"])):
+                low, high = ("time1", "time2") if name == "time" else (f"{name}_min", f"{name}_max")
+                column = np.asarray(column, "int64")
+                columns[low] = np.minimum.reduceat(column, starts) if len(starts) else column
+                columns[high] = np.maximum.reduceat(column, starts) if len(starts) else column
+            columns["n_reports"] = np.diff(np.append(starts, len(time)))
+            yield pd.DataFrame(columns)
+            if len(markers):
+                yield pd.DataFrame({"marker": markers["marker"]}).reindex(columns=[*KEY, "marker", *EXTENTS])
+
+    return join
+
+
+def _emit(key: tuple, closed: np.ndarray) -> pd.DataFrame:
+    found = pd.DataFrame(closed[:, :6].astype("int32"), columns=EXTENTS[:6])
+    found = found.assign(**dict(zip(KEY, key)), n_reports=closed[:, 6])
+    return found[[field.split()[0] for field in SESSION_OUTPUT.split(", ")]]
+
+
+def _open_sessions(state) -> np.ndarray:
+    saved = json.loads(state.get[0]) if state.exists else []
+    return np.array(saved, "int64").reshape(-1, 7)
+
+
+def _keep(state, sessions: np.ndarray, closes_at) -> None:
+    if len(sessions):
+        state.update((json.dumps(sessions.tolist()),))
+        state.setTimeoutTimestamp(int(closes_at(sessions[:, 1].min())) - 1)
+    elif state.exists:
+        state.remove()
+
+
+def session_step(gap_s: int):
+    """State function that closes gap-separated sessions per (vid, xway, dir, marker).
+
+    State: the key's open sessions.  Arriving local sessions hold no late report, so
+    they merge with the open ones.  A session is emitted once no report that is not
+    late can reach it any more, that is when ``M > time2 + gap_s``.
+    """
+
+    def closes_at(time2):
+        return _deadline_ms(time2 + gap_s)
+
+    def step(key, pdfs, state):
+        *vehicle, marker = key
+        watermark = state.getCurrentWatermarkMs()
+        sessions = _open_sessions(state)
+        batch = None if state.hasTimedOut else _frames(pdfs)
+        if batch is not None and not marker:
+            sessions = merge_sessions(np.concatenate([sessions, batch[EXTENTS].to_numpy("int64")]), gap_s)
+        ended = watermark >= closes_at(sessions[:, 1])
+        _keep(state, sessions[~ended], closes_at)
+        if ended.any():
+            yield _emit(vehicle, sessions[ended])
+
+    return step
+
 
-    State: the key's open sessions as [t_min, t_max, p_min, p_max, s_min,
-    s_max, n].  By default new reports below ``M`` are late and dropped; the
-    rest merge with the open sessions, and a session is emitted once no report
-    that is not late can reach it any more (``M > t_max + gap_s``).
+def window_session_step(gap_s: int):
+    """State function for sessions as a classic event-time session window has them.
 
-    With ``window_lateness`` the rule is that of a classic event-time session
-    window: reports join sessions in line order, and one is late only when its
-    own session window has ended (``time + gap_s <= M``) and touches no open
-    session.  A session fires as soon as ``M`` reaches its end (``M >= t_max +
-    gap_s``); a report arriving after that starts a new session.  Emission
-    happens on new data or on the event-time timeout set for the earliest
-    closing moment.
+    A key's uploads are replayed in their order, each with the largest time before
+    it, ``M``.  A report is late only when its own session window has ended (``time
+    + gap_s <= M``) and touches no open session.  A session fires as soon as ``M``
+    reaches its end (``M >= time2 + gap_s``); a report after that starts a new one.
     """
-    slack_ms = 1 if window_lateness else 0
 
-    def closes_at(t_max):
-        return _deadline_ms(t_max + gap_s) - slack_ms
+    def closes_at(time2):
+        return time2 + gap_s
 
-    def arrived(batch: pd.DataFrame, sessions: np.ndarray, watermark: int) -> np.ndarray:
+    def arrived(batch: pd.DataFrame, sessions: np.ndarray, M: float) -> np.ndarray:
         # The new reports that are not late, as sessions of one report each.
-        if window_lateness:
-            batch = batch.sort_values("line_no", kind="stable")
-            times = batch["time"].to_numpy("int64")
-            kept = watermark < closes_at(times)
-            for i in np.flatnonzero(~kept):
-                near_open = (sessions[:, 0] - gap_s <= times[i]) & (times[i] <= sessions[:, 1] + gap_s)
-                near_new = kept[:i] & (np.abs(times[:i] - times[i]) <= gap_s)
-                kept[i] = near_open.any() or near_new.any()
-        else:
-            kept = _deadline_ms(batch["time"].to_numpy("int64")) > watermark
+        batch = batch.sort_values("line_no", kind="stable")
+        times = batch["time"].to_numpy("int64")
+        kept = M < closes_at(times)
+        for i in np.flatnonzero(~kept):
+            near_open = (sessions[:, 0] - gap_s <= times[i]) & (times[i] <= sessions[:, 1] + gap_s)
+            near_new = kept[:i] & (np.abs(times[:i] - times[i]) <= gap_s)
+            kept[i] = near_open.any() or near_new.any()
         time, pos, seg = batch.loc[kept, ["time", "pos", "seg"]].to_numpy("int64").T
         return np.stack([time, time, pos, pos, seg, seg, np.ones_like(time)], axis=1)
 
     def step(key, pdfs, state):
-        vid, xway, direction, marker = key
-        watermark = state.getCurrentWatermarkMs()
-        saved = json.loads(state.get[0]) if state.exists else []
-        sessions = np.array(saved, "int64").reshape(-1, 7)
-        # Sessions that closed before this batch are emitted as they are, so
-        # that reports arriving now cannot join them.
-        ended = watermark >= closes_at(sessions[:, 1])
-        closed, sessions = sessions[ended], sessions[~ended]
+        *vehicle, marker = key
+        sessions, closed = _open_sessions(state), []
         batch = None if state.hasTimedOut else _frames(pdfs)
-        if batch is not None and not marker:
-            new = arrived(batch, sessions, watermark)
-            sessions = merge_sessions(np.concatenate([sessions, new]), gap_s)
-        ended = watermark >= closes_at(sessions[:, 1])
-        closed, sessions = np.concatenate([closed, sessions[ended]]), sessions[~ended]
-        if len(sessions):
-            state.update((json.dumps(sessions.tolist()),))
-            state.setTimeoutTimestamp(int(closes_at(sessions[:, 1].min())) - 1)
-        elif state.exists:
-            state.remove()
+        uploads = [] if batch is None or marker else batch.groupby("arrival")
+        for _, upload in uploads:
+            M = upload["zone_mark"].iloc[0]
+            M = -np.inf if pd.isna(M) else M
+            # Sessions that closed before this upload cannot be joined by it.
+            ended = M >= closes_at(sessions[:, 1])
+            closed.append(sessions[ended])
+            sessions = np.concatenate([sessions[~ended], arrived(upload, sessions[~ended], M)])
+            sessions = merge_sessions(sessions, gap_s)
+        ended = state.getCurrentWatermarkMs() >= _deadline_ms(closes_at(sessions[:, 1])) - 1
+        closed.append(sessions[ended])
+        _keep(state, sessions[~ended], lambda time2: _deadline_ms(closes_at(time2)) - 1)
+        closed = np.concatenate(closed)
         if len(closed):
-            extents = ["time1", "time2", "pos_min", "pos_max", "seg_min", "seg_max"]
-            found = pd.DataFrame(closed[:, :6].astype("int32"), columns=extents)
-            found = found.assign(vid=vid, xway=xway, dir=direction, n_reports=closed[:, 6])
-            yield found[[field.split()[0] for field in SESSION_OUTPUT.split(", ")]]
+            yield _emit(vehicle, closed)
 
     return step
 
@@ -128,8 +182,8 @@ STOP_STATE = "times string"
 def stop_step(n: int, span_s: int):
     """State function raising accident alerts per (vid, xway, dir, seg, pos, marker).
 
-    State: the key's last ``n - 1`` stopped times.  Reports that are not late
-    are never earlier than any saved time, so the saved times followed by the
+    State: the key's last ``n - 1`` stopped times.  No arriving report is late, so
+    none is earlier than any saved time, and the saved times followed by the
     new ones sorted by time are the key's reports in time order; every new
     report closing a window of ``n`` whose span is exactly ``span_s`` raises an
     alert, at once.  The state is released once ``M`` exceeds the newest saved
@@ -138,7 +192,6 @@ def stop_step(n: int, span_s: int):
 
     def step(key, pdfs, state):
         marker = key[-1]
-        watermark = state.getCurrentWatermarkMs()
         if state.hasTimedOut:
             state.remove()
             return
@@ -146,10 +199,6 @@ def stop_step(n: int, span_s: int):
         batch = _frames(pdfs)
         if batch is None or marker:
             return
-        if watermark > 0:
-            batch = batch[(batch["time"].astype("int64") + OFFSET_S) * 1000 > watermark]
-        if not len(batch):
-            return
         times = saved + sorted(int(t) for t in batch["time"])
         first, last = [], []
         for i in range(len(saved), len(times)):
@@ -186,7 +235,7 @@ def arrival_stop_step(n: int, span_s: int):
         if batch is None:
             return
         saved = json.loads(state.get[0]) if state.exists else []
-        arrived = batch.sort_values("line_no", kind="stable")["time"]
+        arrived = batch.sort_values(["arrival", "line_no"], kind="stable")["time"]
         times = np.array([*saved, *arrived], "int64")
         state.update((json.dumps(times[max(len(times) - n + 1, 0) :].tolist()),))
         if len(times) >= n:
@@ -197,30 +246,3 @@ def arrival_stop_step(n: int, span_s: int):
                 yield _alerts(key, first[hit], last[hit])
 
     return step
-
-
-LATE_OUTPUT = "line_id long, time int, watermark int"
-LATE_STATE = "unused int"
-
-
-def late_step():
-    """State function listing late reports with the watermark they missed."""
-
-    def step(key, pdfs, state):
-        marker = key[-1]
-        batch = _frames(pdfs)
-        watermark = state.getCurrentWatermarkMs()
-        M = earlier_max(watermark)
-        if batch is None or marker or M is None:
-            return
-        late = batch[batch["time"].astype("int64") < M]
-        if len(late):
-            yield pd.DataFrame(
-                {
-                    "line_id": late["line_id"].astype("int64").to_numpy(),
-                    "time": late["time"].astype("int32").to_numpy(),
-                    "watermark": np.full(len(late), M, dtype="int32"),
-                }
-            )
-
-    return step

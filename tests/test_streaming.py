@@ -1,4 +1,4 @@
-"""Result streams over hand-built uploads, one upload per micro-batch."""
+"""Result streams over hand-built uploads."""
 
 import os
 import time
@@ -171,17 +171,57 @@ def test_arrival_order_alerts_never_call_a_report_late(spark, scratch):
     assert got == [(30, 120, 31, 2, 10, 1, 53000)]
 
 
-def test_uploads_taken_together_are_not_late_to_each_other(spark, scratch):
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_lateness_does_not_depend_on_uploads_taken_together(spark, scratch, files_per_batch):
     landing, job, out = (os.path.join(scratch, name) for name in ("landing", "job", "out"))
     _land(landing, [
         ["1000,98,70,5,1,0,53,280000"],
-        ["30,22,70,0,1,0,52,275000", "60,22,70,0,1,0,56,300000"],
+        ["30,22,70,0,1,0,52,275000", "60,22,70,0,1,0,56,300000",
+         "1100,23,70,0,1,0,52,275000"],
+        ["1130,23,70,0,1,0,56,300000"],
     ])
     name = "avgspeedfines"
     paths = jobs.run_stream_job(
-        spark, landing, job, out, results=[name], finish=True, files_per_batch=2
+        spark, landing, job, out, results=[name], finish=True, files_per_batch=files_per_batch
     )
-    assert [r.vid for r in read_csv(spark, paths[name], AVG_SPEED_FINE_DDL).collect()] == [22]
+    assert [r.vid for r in read_csv(spark, paths[name], AVG_SPEED_FINE_DDL).collect()] == [23]
+
+
+@pytest.mark.parametrize("names", [("b", "a"), ("a", "b")])
+def test_uploads_with_equal_times_are_taken_by_file_id(spark, scratch, names):
+    # Only the first upload's report comes too late for nothing.
+    landing, job, out = (os.path.join(scratch, name) for name in ("landing", "job", "out"))
+    _land(landing, [["1000,98,70,5,1,0,53,280000"], ["30,22,70,0,1,0,52,275000"]])
+    for i, name in enumerate(names):
+        path = os.path.join(landing, f"{name}.parquet")
+        os.rename(os.path.join(landing, f"upload-{i:04d}.parquet"), path)
+        os.utime(path, (1_700_000_000, 1_700_000_000))
+    jobs.run_ingest(spark, landing, job)
+    late = spark.read.parquet(jobs.run_late(spark, job, "avg_speed_fines", out))
+    assert [tuple(r) for r in late.collect()] == [("avg_speed_fines", 1, 30, 1000)]
+
+
+def test_an_alert_appears_while_another_result_is_still_open(spark, scratch):
+    landing, job, out = (os.path.join(scratch, name) for name in ("landing", "job", "out"))
+    stop = "{},31,0,2,1,1,10,53000"
+    _land(landing, [["30,22,70,0,1,0,52,275000", "60,22,70,0,1,0,56,300000"],
+                    [stop.format(t) for t in (30, 60, 90, 120)]])
+    queries = jobs.start_live_job(spark, landing, job, out, results=["avgspeedfines", "accidents"])
+    try:
+        found, deadline = [], time.time() + 90
+        while not found and time.time() < deadline:
+            assert all(query.isActive for query in queries)
+            time.sleep(0.5)
+            if os.path.exists(f"{out}/accidents.csv/_spark_metadata"):
+                found = read_csv(spark, f"{out}/accidents.csv", ACCIDENT_DDL).collect()
+    finally:
+        for query in queries:
+            query.stop()
+    assert [tuple(r) for r in found] == [(30, 120, 31, 2, 10, 1, 53000)]
+    # The pass is still open; a later run of the same job closes it.
+    paths = jobs.run_stream_job(spark, landing, job, out, results=["avgspeedfines"], finish=True)
+    fines = read_csv(spark, paths["avgspeedfines"], AVG_SPEED_FINE_DDL).collect()
+    assert [r.vid for r in fines] == [22]
 
 
 def test_reconciling_names_the_fines_that_lateness_cost(spark, scratch):
