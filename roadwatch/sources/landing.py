@@ -5,10 +5,13 @@ folder.  :func:`scan_landing_lines` reads such a folder as text, one row per
 line, with the file's path relative to the folder.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from urllib.parse import urlparse
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from roadwatch.sources.storage import stored_copy
+
 
 def _path_part(folder: str) -> str:
     parsed = urlparse(folder)
@@ -33,20 +36,40 @@ def scan_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select(relative_path(folder).alias("path"), F.col("value").alias("line"))
 
 
-def scan_landing_numbered(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line under ``folder`` with its 1-based number within its file:
-    path (relative), line_no, line.
+def scan_landing_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of :func:`scan_landing_lines` with what it takes to number them:
+    path, split_start, place, line.
 
-    Each file is read whole (uploads are small; there are many of them), so
-    lines keep their order and number.  One final ``\\n`` ends the last line
-    rather than opening an empty one; an empty file gives no rows.
+    A large file is read in several splits, each by a task of its own.  ``place``
+    counts up along the lines of a split.  It depends on how Spark lays out this
+    very scan, so store the rows before :func:`number_lines` is applied.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
-    text = F.col("value")
-    body = F.when(text.endswith("\n"), F.expr("substr(value, 1, length(value) - 1)")).otherwise(text)
-    pieces = F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.split(body, "\n", -1)
+    raw = spark.read.option("recursiveFileLookup", "true").text(folder, lineSep="\n")
+    return raw.select(
+        relative_path(folder).alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
-    return files.select(relative_path(folder).alias("path"), F.posexplode(pieces).alias("pos", "line")).select(
-        "path", (F.col("pos") + F.lit(1)).cast("int").alias("line_no"), "line"
+
+
+def number_lines(stored: DataFrame) -> DataFrame:
+    """Replace ``split_start`` and ``place`` of stored rows by ``line_no``, the line's
+    1-based number within its file: its number in the split and the lines of the
+    file's earlier splits."""
+    splits = stored.groupBy("path", "split_start").agg(
+        F.min("place").alias("first"), F.count("*").alias("lines")
     )
+    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    offsets = splits.select("path", "split_start", (before + 1 - F.col("first")).alias("offset"))
+    numbered = stored.join(offsets, ["path", "split_start"])
+    line_no = (F.col("place") + F.col("offset")).cast("int")
+    return numbered.withColumn("line_no", line_no).drop("split_start", "place", "offset")
+
+
+def scan_landing_numbered(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line under ``folder`` with its 1-based number within its file:
+    path (relative), line_no, line.  The lines are stored once on the way."""
+    stored = stored_copy(spark, scan_landing_splits(spark, folder), "lines")
+    return number_lines(stored).select("path", "line_no", "line")

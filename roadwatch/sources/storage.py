@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -41,6 +41,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def stored_copy(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once as Parquet to a new work folder and read from there,
+    so that later steps read only the columns and rows they need."""
+    path = new_work_dir(spark, name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def _path(spark: SparkSession, path: str):
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
