@@ -35,12 +35,12 @@ UNKNOWN = "und"
 #: Pairs of words with at least this share of all windows are spread by their third word.
 HOT_SHARE = 1 / 2000
 #: Windows that one task brings together at once.
-PART_WINDOWS = 3_000_000
+PART_WINDOWS = 1_500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Parts in which the best phrases of a language are picked before they are ranked.
 PICKING_PARTS = 64
 #: Texts that a task reads at once; one longer text is read alone.
-TEXT_BYTES = 1 << 25
+TEXT_BYTES = 1 << 24
 COLUMNS = [f"w{i + 1}" for i in range(PHRASE_WORDS)]
 
 
