@@ -35,12 +35,12 @@ UNKNOWN = "und"
 #: Pairs of words with at least this share of all windows are spread by their third word.
 HOT_SHARE = 1 / 2000
 #: Windows that one task brings together at once.
-PART_WINDOWS = 1_500_000
+PART_WINDOWS = 2_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Parts in which the best phrases of a language are picked before they are ranked.
 PICKING_PARTS = 64
 #: Texts that a task reads at once; one longer text is read alone.
-TEXT_BYTES = 1 << 24
+TEXT_BYTES = 1 << 23
 COLUMNS = [f"w{i + 1}" for i in range(PHRASE_WORDS)]
 
 
@@ -69,6 +69,14 @@ def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows[windows[:, 0] >= 0], words
 
 
+def _pair_keys(windows: np.ndarray) -> np.ndarray:
+    """The first two columns as one number, in the same order."""
+    keys = windows[:, 0].astype(np.int64)
+    keys <<= 32
+    keys += windows[:, 1] + 1
+    return keys
+
+
 def _runs(different: np.ndarray) -> np.ndarray:
     """Where runs start, given which rows differ from the one before them."""
     return np.flatnonzero(np.concatenate([[True], different]))
@@ -83,8 +91,7 @@ def count_windows(windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
     """The distinct rows in order, with the sum of their counts."""
     if not len(windows):
         return windows, counts
-    first, second, third, fourth = windows.T.astype(np.int64) + 1
-    order = np.lexsort((third << 32 | fourth, first << 32 | second))
+    order = np.lexsort((_pair_keys(windows[:, 2:]), _pair_keys(windows)))
     return _merge_runs(windows[order], counts[order])
 
 
@@ -103,10 +110,6 @@ def cut_rare(
     return count_windows(*_merge_runs(windows, counts))
 
 
-def _pair_keys(windows: np.ndarray) -> np.ndarray:
-    return windows[:, 0].astype(np.int64) << 32 | windows[:, 1] + 1
-
-
 def _languages(docs: DataFrame) -> DataFrame:
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN))
     return docs.select(lang.alias("lang"), F.col("text").cast("string").alias("text"))
@@ -185,14 +188,15 @@ def common_windows(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     def gather(batches):
         held, at = [], None
         for batch in batches:
-            for row in batch.to_pylist():
-                if held and row["part"] != at:
-                    yield from _cut_part(held, min_count)
+            parts = batch.column("part").to_pylist()
+            for i, part in enumerate(parts):
+                if held and part != at:
+                    yield from _cut_part(held, min_count, 2 + at % 2)
                     held = []
-                at = row["part"]
-                held.append(row)
+                at = part
+                held.append([batch.column(name)[i] for name in ("lang", "words", "windows", "counts")])
         if held:
-            yield from _cut_part(held, min_count)
+            yield from _cut_part(held, min_count, 2 + at % 2)
 
     packed = "part long, lang string, words array<string>, windows binary, counts binary"
     dealt = rows.mapInArrow(deal, packed).repartition("part").sortWithinPartitions("part")
@@ -200,12 +204,17 @@ def common_windows(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     return dealt.mapInArrow(gather, f"lang string, {columns}, n long")
 
 
+def _number_type(words: int) -> np.dtype:
+    # Small numbers take little room in the exchange.
+    return np.dtype("<u2" if words < 1 << 16 else "<u4")
+
+
 def _as_row(part: int, lang: str, windows: np.ndarray, counts: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
     # The row has a word list of its own; 0 stands for no word.
     used = np.zeros(len(words) + 1, bool)
     used[windows] = True
     known = np.flatnonzero(used[:-1])
-    numbers = np.zeros(len(words) + 1, "<u4")
+    numbers = np.zeros(len(words) + 1, _number_type(len(known)))
     numbers[known] = np.arange(len(known)) + 1
     return pa.record_batch(
         {
@@ -218,19 +227,22 @@ def _as_row(part: int, lang: str, windows: np.ndarray, counts: np.ndarray, words
     )
 
 
-def _cut_part(rows: list[dict], min_count: int):
-    for lang in {row["lang"] for row in rows}:
-        own = [row for row in rows if row["lang"] == lang]
-        words = np.array(sorted({word for row in own for word in row["words"]}), dtype=object)
-        number = {word: i for i, word in enumerate(words)}
-        windows = []
-        for row in own:
-            numbers = np.array([-1, *(number[word] for word in row["words"])], np.int32)
-            windows.append(numbers[np.frombuffer(row["windows"], "<u4").reshape(PHRASE_WORDS, -1).T])
-        counts = np.concatenate([np.frombuffer(row["counts"], "<u4") for row in own]).astype(np.int64)
-        found, n = cut_rare(np.concatenate(windows), counts, min_count, 2 + rows[0]["part"] % 2)
-        named = np.append(words, None)
-        columns = {c: pa.array(named[found[:, i]], pa.string()) for i, c in enumerate(COLUMNS)}
+def _cut_part(rows: list[list[pa.Scalar]], min_count: int, complete: int):
+    """Bring the rows of one part together by language and cut their windows."""
+    for lang in {row[0].as_py() for row in rows}:
+        own = [row[1:] for row in rows if row[0].as_py() == lang]
+        lists = [words.values for words, _, _ in own]
+        known = pa.concat_arrays(lists).dictionary_encode()
+        numbers = known.indices.to_numpy(zero_copy_only=False).astype(np.int32)
+        windows, counts, at = [], [], 0
+        for (_, packed, n), words in zip(own, lists):
+            renumber = np.append(np.int32(-1), numbers[at : at + len(words)])
+            at += len(words)
+            found = np.frombuffer(packed.as_buffer(), _number_type(len(words)))
+            windows.append(renumber[found.reshape(PHRASE_WORDS, -1)].T)
+            counts.append(np.frombuffer(n.as_buffer(), "<u4"))
+        found, n = cut_rare(np.concatenate(windows), np.concatenate(counts).astype(np.int64), min_count, complete)
+        columns = {c: known.dictionary.take(pa.array(found[:, i], mask=found[:, i] < 0)) for i, c in enumerate(COLUMNS)}
         yield pa.record_batch({"lang": pa.array([lang] * len(n), pa.string()), **columns, "n": pa.array(n, pa.int64())})
 
 
