@@ -62,6 +62,21 @@ def sessionize(
             F.count(F.lit(1)).alias("n"),
         )
     )
+    numbered = number_sessions(local, gap_s, key)
+    return numbered.groupBy(*key, "session").agg(
+        F.min("t_min").alias("time1"),
+        F.max("t_max").alias("time2"),
+        F.min("p_min").alias("pos_min"),
+        F.max("p_max").alias("pos_max"),
+        F.min("s_min").alias("seg_min"),
+        F.max("s_max").alias("seg_max"),
+        F.sum("n").alias("n_reports"),
+    ).drop("session")
+
+
+def number_sessions(local: DataFrame, gap_s: int, key: list[str] = JOURNEY_KEY) -> DataFrame:
+    """Number the sessions of each key that its local sessions (``t_min``, ``t_max``)
+    belong to, as column ``session``.  Local sessions must not overlap in time."""
     by_start = Window.partitionBy(*key).orderBy("t_min")
     previous_end = F.lag("t_max").over(by_start)
     opens = F.when(
@@ -69,19 +84,10 @@ def sessionize(
         | (F.col("t_min").cast("long") - previous_end.cast("long") > F.lit(gap_s)),
         1,
     ).otherwise(0)
-    numbered = local.withColumn("opens", opens).withColumn(
+    return local.withColumn("opens", opens).withColumn(
         "session",
         F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-    return numbered.groupBy(*key, "session").agg(
-        F.min("t_min").alias("time1"),
-        F.max("t_max").alias("time2"),
-        F.min("p_min").alias("pos_min"),
-        F.max("p_max").alias("pos_max"),
-        F.min("s_min").alias("seg_min"),
-        F.max("s_max").alias("seg_max"),
-        F.sum("n").alias("n_reports"),
-    ).drop("session")
 
 
 def zone_session_extents(

@@ -8,7 +8,7 @@ DataFrame.  They are thin: the work is in :mod:`roadwatch.operators`,
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.operators import arrival, detectors, filters, uploads
+from roadwatch.operators import arrival, detectors, filters, traffic, uploads
 from roadwatch.plans import jobs
 from roadwatch.schema import SPEED_FINE_DDL
 from roadwatch.sources.csv_sink import read_csv, write_csv
@@ -146,3 +146,18 @@ def write_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = new_work_dir(spark, "result-files")
     jobs.write_result_files(spark, _reports(spark, data_dir), out_dir)
     return jobs.write_result_files(spark, _reports(spark, data_dir), out_dir)
+
+
+def accident_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Other vehicles that were near an accident while it lasted."""
+    return traffic.accident_witnesses(_reports(spark, data_dir))
+
+
+def doubtful_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle ids seen at two places at once, and what rests on them."""
+    return traffic.doubtful_vehicle_ids(_reports(spark, data_dir))
+
+
+def origin_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips between every two segments, with their mean duration."""
+    return traffic.origin_destination(_reports(spark, data_dir))
