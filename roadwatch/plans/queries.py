@@ -9,7 +9,7 @@ DataFrame.  They are thin: the work is in :mod:`roadwatch.operators`,
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.operators import arrival, detectors, filters, traffic, uploads
-from roadwatch.plans import jobs
+from roadwatch.plans import jobs, penalties
 from roadwatch.schema import SPEED_FINE_DDL
 from roadwatch.sources.csv_sink import read_csv, write_csv
 from roadwatch.sources.ingest import ingest_reports as strict_ingest
@@ -161,3 +161,9 @@ def doubtful_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def origin_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips between every two segments, with their mean duration."""
     return traffic.origin_destination(_reports(spark, data_dir))
+
+
+def penalty_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Penalty notices from all report lines, written with their evidence."""
+    lines, files = (read_table(spark, data_dir, name) for name in ("report_lines", "report_files"))
+    return penalties.issue_penalty_notices(spark, lines, files, new_work_dir(spark, "penalties"))

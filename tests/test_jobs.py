@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from roadwatch.plans import jobs
+from roadwatch.plans import jobs, penalties
 from roadwatch.sources import landing
 from tests.golden import ACCIDENT_CASES, AVG_SPEED_CASES, SPEED_CASES
 
@@ -84,3 +84,19 @@ def test_a_failing_result_leaves_all_earlier_ones(spark, scratch, monkeypatch):
     assert [("speedfines", row.value) for row in written["speedfines"]] == first
     second = _lines(jobs.run_all_outputs(spark, f"{scratch}/two", out))
     assert second == [("speedfines", "0,2,0,10,0,96")]
+
+
+def test_notices_count_a_report_once_and_list_every_line(spark, scratch):
+    # The second upload repeats the first; all lines are made up for the test.
+    upload = ["0,1,95,0,1,0,10,1", "120,1,97,0,1,0,11,9", "241,1,92,0,1,0,12,9", "bad line",
+              "0,2,70,0,1,0,52,275000", "60,2,70,0,1,0,56,300000"]
+    rows = [(10 * file_id + n, file_id, n, line) for file_id in (1, 2) for n, line in enumerate(upload, start=1)]
+    lines = spark.createDataFrame(rows, "line_id long, file_id long, line_no int, line string")
+    files = spark.createDataFrame([(1, "a.txt"), (2, "b.txt")], "file_id long, path string")
+    out = f"{scratch}/out"
+    notices = sorted(map(tuple, penalties.issue_penalty_notices(spark, lines, files, out).collect()))
+    assert [(n[0], n[1], n[4], n[5], n[7]) for n in notices] == [
+        ("average", 2, 0, 60, 2), ("speed", 1, 0, 120, 2), ("speed", 1, 241, 241, 1)]
+    evidence = spark.read.parquet(f"{out}/evidence").where("kind = 'speed' AND time1 = 0")
+    assert sorted((r.path, r.line_no, r.line) for r in evidence.collect()) == [
+        (path, n, upload[n - 1]) for path in ("a.txt", "b.txt") for n in (1, 2)]
