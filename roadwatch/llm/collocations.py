@@ -186,20 +186,17 @@ def common_windows(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
                     yield _as_row(int(place[own[0]]), lang, windows[own], counts[own], words)
 
     def gather(batches):
-        held, at = [], None
+        # A partition holds one part, unless Spark has joined small ones.
+        held = {}
         for batch in batches:
-            parts = batch.column("part").to_pylist()
-            for i, part in enumerate(parts):
-                if held and part != at:
-                    yield from _cut_part(held, min_count, 2 + at % 2)
-                    held = []
-                at = part
-                held.append([batch.column(name)[i] for name in ("lang", "words", "windows", "counts")])
-        if held:
-            yield from _cut_part(held, min_count, 2 + at % 2)
-
-    packed = "part long, lang string, words array<string>, windows binary, counts binary"
-    dealt = rows.mapInArrow(deal, packed).repartition("part").sortWithinPartitions("part")
+            rows = zip(*(batch.column(name) for name in ("lang", "words", "windows", "counts")))
+            for part, row in zip(batch.column("part").to_pylist(), rows):
+                held.setdefault(part, []).append(row)
+        for part in list(held):
+            yield from _cut_part(held.pop(part), min_count, 2 + part % 2)
+
+    packed = "part int, lang string, words string, windows binary, counts binary"
+    dealt = rows.mapInArrow(deal, packed).repartitionById(2 * parts, "part")
     columns = ", ".join(f"{column} string" for column in COLUMNS)
     return dealt.mapInArrow(gather, f"lang string, {columns}, n long")
 
@@ -218,20 +215,20 @@ def _as_row(part: int, lang: str, windows: np.ndarray, counts: np.ndarray, words
     numbers[known] = np.arange(len(known)) + 1
     return pa.record_batch(
         {
-            "part": pa.array([part], pa.int64()),
+            "part": pa.array([part], pa.int32()),
             "lang": pa.array([lang], pa.string()),
-            "words": pa.array([list(words[known])], pa.list_(pa.string())),
+            "words": pa.array(["\n".join(words[known])], pa.string()),
             "windows": pa.array([numbers[windows.T].tobytes()], pa.binary()),
             "counts": pa.array([counts.astype("<u4").tobytes()], pa.binary()),
         }
     )
 
 
-def _cut_part(rows: list[list[pa.Scalar]], min_count: int, complete: int):
+def _cut_part(rows: list[tuple[pa.Scalar, ...]], min_count: int, complete: int):
     """Bring the rows of one part together by language and cut their windows."""
     for lang in {row[0].as_py() for row in rows}:
         own = [row[1:] for row in rows if row[0].as_py() == lang]
-        lists = [words.values for words, _, _ in own]
+        lists = [pa.array(words.as_py().split("\n")) for words, _, _ in own]
         known = pa.concat_arrays(lists).dictionary_encode()
         numbers = known.indices.to_numpy(zero_copy_only=False).astype(np.int32)
         windows, counts, at = [], [], 0
