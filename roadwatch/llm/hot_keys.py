@@ -1,12 +1,18 @@
-"""Joins that stay balanced when one group holds a large share of the rows."""
+"""Hashes of rows, and joins that stay balanced when one group holds many of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Groups whose facts are sent to every executor; no larger number is ever sent.
 SENT_GROUPS = 1000
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of the whole row, but for maps, which have no order to hash in."""
+    fields = [field.name for field in rows.schema if "map<" not in field.dataType.simpleString()]
+    return F.xxhash64(*(F.col(f"`{name.replace('`', '``')}`") for name in fields))
+
+
 def join_group_facts(
     rows: DataFrame, groups: DataFrame, key: str, size: str, row_id: str = "doc_id"
 ) -> DataFrame:

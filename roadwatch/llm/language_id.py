@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadwatch.llm.hot_keys import row_hash
+
 ORDER = 3
 DOCS_PER_LANGUAGE = 1500
 MAX_CONTEXTS = 12_000
@@ -155,7 +157,7 @@ def train_context_trees(
         F.col("text").cast("string"),
         F.col("lang").cast("string"),
         # Of the whole row, so that copies of a text are not drawn all together.
-        F.xxhash64("*").alias("draw"),
+        row_hash(labelled).alias("draw"),
     )
     return compile_trees(count_grams(labelled, docs_per_language, max_grams), max_contexts)
 

@@ -6,12 +6,17 @@ dimension's target shares; a cell's documents are then sampled with one
 probability, proportional to its weight over its tokens and capped at 1, so that
 the sample holds ``keep_tokens`` of all tokens.
 
+Targets that contradict each other cannot all be met, for instance where each
+source has one language only.  The last dimension then keeps its targets, the
+others give way, and a warning states how far each of them is off.
+
 Everything runs in built-in functions.  Sampling compares the probability with a
 hash of the document, so it is repeatable, and repeated rows share their draw.
 Nulls form a value of their own in each dimension, with a target like any other.
 Tokens are estimated as one per four bytes, at least one.
 """
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,9 +77,28 @@ def rake(cells: DataFrame, targets: Mapping[str, float | Mapping[str, float]]) -
         fitted = fitted.checkpoint()
         if (fitted.where("weight > 0").agg(F.max(error)).first()[0] or 0) < TOLERANCE:
             break
+    else:
+        off = target_deviations(fitted.select("*", *(_wanted(d, total / scales[d]) for d in DIMENSIONS)))
+        warnings.warn(f"targets contradict each other; largest deviation of a share: {off}", stacklevel=2)
     return fitted.select(*DIMENSIONS, "tokens", "weight")
 
 
+def _wanted(dimension: str, scale: float) -> Column:
+    return (F.col(f"{dimension}_target") * F.lit(scale)).alias(f"{dimension}_wanted")
+
+
+def target_deviations(fitted: DataFrame) -> dict[str, float]:
+    """Per dimension, the largest difference between a value's share of all weight
+    and its target share, from cells with their ``weight`` and wanted weights."""
+    found = {}
+    for d in DIMENSIONS:
+        values = fitted.groupBy(d).agg(F.sum("weight").alias("now"), F.first(f"{d}_wanted").alias("wanted"))
+        sums = values.agg(F.sum("now"), F.sum("wanted")).first()
+        shares = F.abs(F.col("now") / F.lit(sums[0]) - F.col("wanted") / F.lit(sums[1]))
+        found[d] = round(values.agg(F.max(shares)).first()[0] or 0.0, 4)
+    return found
+
+
 def sampling_rates(cells: DataFrame, keep_tokens: float) -> DataFrame:
     """Add ``probability``: as proportional to the weight per token as a cap of
     1 allows, with ``keep_tokens`` of all tokens expected in the sample."""

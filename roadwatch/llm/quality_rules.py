@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.llm.hot_keys import row_hash
+
 SYMBOLS = "#*$%&|<>"
 WHITESPACE = " \t\n\x0b\x0c\r"
 MIN_WORDS = 50
@@ -234,7 +236,7 @@ def train_line_model(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> LineMode
     row, so the same table always gives the same model."""
     share = max_docs / max(docs.count(), 1)
     chosen = docs.where(
-        F.pmod(F.xxhash64("*"), F.lit(1_000_003)) < F.lit(share * 1_000_003)
+        F.pmod(row_hash(docs), F.lit(1_000_003)) < F.lit(share * 1_000_003)
     ).select(F.col("text").cast("string"))
 
     def features(batches):
