@@ -9,14 +9,14 @@ import pytest
 
 from roadwatch.schema import ACCIDENT_DDL, AVG_SPEED_FINE_DDL, SPEED_FINE_DDL
 from roadwatch.sources.csv_sink import read_csv
-from roadwatch.streaming import jobs
+from roadwatch.streaming import jobs, traffic
 from roadwatch.streaming.reconcile import reconcile_live_results
 from roadwatch.streaming.state import merge_sessions
 
 
 def _land(folder, uploads):
     os.makedirs(folder, exist_ok=True)
-    base = time.time() - 3600
+    base = 1_700_000_000
     line_id = 0
     for i, lines in enumerate(uploads):
         rows = []
@@ -234,3 +234,19 @@ def test_reconciling_names_the_fines_that_lateness_cost(spark, scratch):
     got = reconcile_live_results(spark, job, out, os.path.join(scratch, "complete")).collect()
     assert [(r.result, r.csv_line.split(",")[:3], r.n_full, r.n_live) for r in got] == [
         ("avgspeedfines", ["30", "60", "22"], 1, 0)]
+
+
+def test_late_reports_correct_the_traffic_picture(spark, scratch):
+    landing, job = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    uploads = [["-1,7,50,0,1,0,10,1", "299,7,60,0,1,0,10,1", "300,8,70,0,1,0,10,1"],
+               ["10,7,60,0,1,0,10,1", "0,9,30,0,1,0,10,1"]]
+
+    def picture(seen):
+        _land(landing, uploads[:seen])
+        jobs.run_ingest(spark, landing, job)
+        traffic.start_traffic(spark, job, live=False).awaitTermination()
+        return sorted(tuple(r)[3:] for r in traffic.segment_traffic(spark, job).collect())
+
+    assert picture(1) == [(-300, 1, 1, 50.0), (0, 1, 1, 60.0), (300, 1, 1, 70.0)]
+    # Files that were taken before are written again with the same times, and not read twice.
+    assert picture(2) == [(-300, 1, 1, 50.0), (0, 3, 2, 50.0), (300, 1, 1, 70.0)]
