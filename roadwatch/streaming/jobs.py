@@ -41,7 +41,6 @@ from roadwatch.schema import (
     ACCIDENT_COLUMNS,
     ACCIDENTS,
     AVG_SPEED_FINES,
-    REPORT_COLUMNS,
     SPEED_FINE_COLUMNS,
     SPEED_FINES,
 )
