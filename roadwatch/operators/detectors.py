@@ -11,6 +11,8 @@ Every function takes and returns DataFrames, so it runs on any source
 (Parquet tables, parsed text) and composes with other DataFrame code.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,10 +73,14 @@ def session_extents(
 
 
 def traversals_from_extents(
-    extents: DataFrame, first_seg: int = ZONE_FIRST_SEG, last_seg: int = ZONE_LAST_SEG
+    extents: DataFrame,
+    first_seg: int = ZONE_FIRST_SEG,
+    last_seg: int = ZONE_LAST_SEG,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Sessions (with extremes) that touch both end segments: time1, time2,
-    vid, xway, dir, distance, duration.  Only the end segments are tested."""
+    vid, xway, dir, distance, duration, and the columns to ``keep``.  Only the
+    end segments are tested."""
     covering = extents.where(
         (F.col("seg_min") == F.lit(first_seg)) & (F.col("seg_max") == F.lit(last_seg))
     )
@@ -86,14 +92,15 @@ def traversals_from_extents(
         "dir",
         int_difference(F.col("pos_max"), F.col("pos_min")).alias("distance"),
         int_difference(F.col("time2"), F.col("time1")).alias("duration"),
+        *keep,
     )
 
 
-def speeds_from_traversals(traversals: DataFrame) -> DataFrame:
+def speeds_from_traversals(traversals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Traversals with mph (unrounded) and avg_spd (rounded to four decimals)."""
     mph = traversal_mph(F.col("distance"), F.col("duration"))
     return traversals.select(
-        "time1", "time2", "vid", "xway", "dir", mph.alias("mph")
+        "time1", "time2", "vid", "xway", "dir", *keep, mph.alias("mph")
     ).withColumn("avg_spd", round_speed(F.col("mph")))
 
 
@@ -102,10 +109,12 @@ def fines_from_extents(
     first_seg: int = ZONE_FIRST_SEG,
     last_seg: int = ZONE_LAST_SEG,
     limit: float = AVG_SPEED_LIMIT,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Average-speed fines of sessions given with their extremes."""
-    speeds = speeds_from_traversals(traversals_from_extents(extents, first_seg, last_seg))
-    return speeds.where(F.col("mph") > F.lit(float(limit))).select(*AVG_SPEED_FINE_COLUMNS)
+    """Average-speed fines of sessions given with their extremes, followed by the
+    columns of the sessions to ``keep``."""
+    speeds = speeds_from_traversals(traversals_from_extents(extents, first_seg, last_seg, keep), keep)
+    return speeds.where(F.col("mph") > F.lit(float(limit))).select(*AVG_SPEED_FINE_COLUMNS, *keep)
 
 
 def _traversals(

@@ -11,6 +11,7 @@ OFFSET_S) * 1000 - 1`` where ``M`` is the largest time of earlier micro-batches.
 """
 
 import json
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -43,7 +44,7 @@ KEY = ["vid", "xway", "dir"]
 PARTIAL_SESSIONS = "vid int, xway int, dir int, marker boolean, " + ", ".join(f"{c} long" for c in EXTENTS)
 
 
-def local_sessions(gap_s: int):
+def local_sessions(gap_s: int, key: tuple[str, ...] = tuple(KEY)):
     """Function for ``mapInPandas`` that joins the reports of each Arrow batch into
     sessions per vehicle, highway and direction, so that far fewer rows are
     exchanged.  Markers pass through."""
@@ -51,11 +52,11 @@ def local_sessions(gap_s: int):
     def join(batches):
         for batch in batches:
             markers = batch[batch["marker"]]
-            found = batch[~batch["marker"]].sort_values([*KEY, "time"])
-            keys, time = found[KEY].to_numpy("int64"), found["time"].to_numpy("int64")
+            found = batch[~batch["marker"]].sort_values([*key, "time"])
+            keys, time = found[list(key)].to_numpy("int64"), found["time"].to_numpy("int64")
             new = (keys[1:] != keys[:-1]).any(axis=1) | (np.diff(time) > gap_s)
             starts = np.flatnonzero(np.concatenate([np.ones(min(len(time), 1), bool), new]))
-            columns = dict(zip(KEY, keys[starts].T.astype("int32"))) | {"marker": False}
+            columns = dict(zip(key, keys[starts].T)) | {"marker": False}
             for name, column in (("time", time), ("pos", found["pos"]), ("seg", found["seg"])):
                 low, high = ("time1", "time2") if name == "time" else (f"{name}_min", f"{name}_max")
                 column = np.asarray(column, "int64")
@@ -64,7 +65,7 @@ def local_sessions(gap_s: int):
             columns["n_reports"] = np.diff(np.append(starts, len(time)))
             yield pd.DataFrame(columns)
             if len(markers):
-                yield pd.DataFrame({"marker": markers["marker"]}).reindex(columns=[*KEY, "marker", *EXTENTS])
+                yield pd.DataFrame({"marker": markers["marker"]}).reindex(columns=[*key, "marker", *EXTENTS])
 
     return join
 
@@ -246,3 +247,53 @@ def arrival_stop_step(n: int, span_s: int):
                 yield _alerts(key, first[hit], last[hit])
 
     return step
+
+
+CHANGE_KEY = ["stopped", *KEY, "seg", "pos"]
+CHANGE_STATE = "known string"
+CHANGE_OUTPUT = (
+    "arrival long, change long, stopped boolean, vid int, xway int, dir int, seg int, pos int, "
+    "time1 int, time2 int, pos_min int, pos_max int, seg_min int, seg_max int"
+)
+
+
+def change_step(gap_s: int, n: int, span_s: int):
+    """State function listing what each upload changes, per ``CHANGE_KEY``.
+
+    Where ``stopped`` is false, the key's rows are local sessions, and changes are
+    sessions made (``change`` 1) or replaced (-1).  Where it is true, they are stopped
+    reports of one spot, and changes are alerts added or, if a report falls between
+    earlier ones, taken away.
+
+    State: all sessions, or all stopped times, as a report of any age may still change
+    them.  Uploads are replayed in their order.
+    """
+
+    def sessions(known, upload):
+        known = np.concatenate([np.reshape(known, (-1, 7)), upload[EXTENTS].to_numpy("int64")])
+        known = merge_sessions(known.astype("int64"), gap_s)
+        return known, Counter(map(tuple, known[:, :6].tolist()))
+
+    def alerts(known, upload):
+        known = np.sort(np.concatenate([known, upload["time1"].to_numpy("int64")]).astype("int64"))
+        firsts = known[: max(len(known) - n + 1, 0)]
+        firsts = firsts[known[n - 1 :] - firsts == span_s].tolist()
+        return known, Counter((first, first + span_s, None, None, None, None) for first in firsts)
+
+    def step(key, pdfs, state):
+        batch = _frames(pdfs)
+        if batch is None:
+            return
+        follow = alerts if key[0] else sessions
+        known = json.loads(state.get[0]) if state.exists else []
+        before, found = follow(known, batch[:0])[1], []
+        for arrival, upload in batch.groupby("arrival"):
+            known, after = follow(known, upload)
+            for row in after | before:
+                if after[row] != before[row]:
+                    found.append((arrival, after[row] - before[row], *key, *row))
+            before = after
+        state.update((json.dumps(known.tolist()),))
+        yield pd.DataFrame(found, columns=["arrival", "change", *CHANGE_KEY, *EXTENTS[:6]])
+
+    return step

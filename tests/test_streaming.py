@@ -1,17 +1,21 @@
 """Result streams over hand-built uploads."""
 
 import os
+import random
 import time
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from roadwatch.plans.jobs import DETECTORS
 from roadwatch.schema import ACCIDENT_DDL, AVG_SPEED_FINE_DDL, SPEED_FINE_DDL
 from roadwatch.sources.csv_sink import read_csv
-from roadwatch.streaming import jobs, traffic
+from roadwatch.streaming import corrections, jobs, traffic
 from roadwatch.streaming.reconcile import reconcile_live_results
 from roadwatch.streaming.state import merge_sessions
+from tests.helpers import as_csv, reports_from_lines
 
 
 def _land(folder, uploads):
@@ -250,3 +254,36 @@ def test_late_reports_correct_the_traffic_picture(spark, scratch):
     assert picture(1) == [(-300, 1, 1, 50.0), (0, 1, 1, 60.0), (300, 1, 1, 70.0)]
     # Files that were taken before are written again with the same times, and not read twice.
     assert picture(2) == [(-300, 1, 1, 50.0), (0, 3, 2, 50.0), (300, 1, 1, 70.0)]
+
+
+def test_changes_keep_the_results_right_after_every_upload(spark, scratch):
+    landing, job = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    rng = random.Random(3)
+    # Made-up traffic of few vehicles: stops at one spot, passes through the zone, fast
+    # reports and repeats, uploaded in random order.
+    lines = [f"{30 * at},{vid},0,0,1,0,10,53000" for vid in (1, 2) for at in range(9)]
+    lines += [f"{start + 40 * step},{vid},95,0,1,0,{52 + step},{275000 + 5000 * step}"
+              for vid in (3, 4) for start in (0, 250, 900) for step in range(5)]
+    lines += rng.choices(lines, k=8) + ["45,1,0,0,1,0,10,53000", "no report"]
+    rng.shuffle(lines)
+    uploads = [lines[at::6] for at in range(6)]
+
+    for seen in (2, 6):
+        _land(landing, uploads[:seen])
+        jobs.run_ingest(spark, landing, job)
+        corrections.start_changes(spark, job, live=False).awaitTermination()
+
+    before = Counter()
+    changes = {file_id: {} for file_id in range(6)}
+    for row in corrections.result_changes(spark, job).collect():
+        changes[row.file_id][row.result, row.csv_line] = row.change
+    for file_id in range(6):
+        good = [line for part in uploads[: file_id + 1] for line in part if line != "no report"]
+        reports = reports_from_lines(spark, good)
+        after = Counter((name, line) for name, find in DETECTORS.items() for line in as_csv(find(reports)))
+        want = {line: after[line] - before[line] for line in after | before if after[line] != before[line]}
+        assert changes[file_id] == want
+        before = after
+    assert any(change < 0 for found in changes.values() for change in found.values())
+    stands = {(r.result, r.csv_line): r.copies for r in corrections.published_results(spark, job).collect()}
+    assert stands == before
