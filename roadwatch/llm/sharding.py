@@ -10,6 +10,9 @@ of the sort key, highest digit first.  Equal coordinates are ordered by a hash
 of the id, so a single hot source can be cut anywhere.  Only ids, sizes and
 coordinates are exchanged; a level ends in a checkpoint.
 
+Names, such as sources, count by their rank among the distinct names, so that any
+two of them can be told apart, however alike they are.
+
 A null text has no bytes; null metadata sorts first.  Repeated rows have equal
 keys and stay together.
 """
@@ -18,7 +21,9 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from roadwatch.llm.hot_keys import SENT_GROUPS, join_group_facts
 from roadwatch.sources.storage import shared_dir
 
 TARGET_BYTES = 512 << 20
@@ -26,9 +31,24 @@ TARGET_BYTES = 512 << 20
 COORDINATE_BITS, TIE_BITS, DIGIT_BITS = 20, 32, 13
 
 
-def text_order(value: Column) -> Column:
-    """A number that orders strings by their first six bytes."""
-    return F.coalesce(F.conv(F.hex(F.substring(value.cast("binary"), 1, 6)), 16, 10), F.lit("0")).cast("double")
+def rank_names(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a column of names by their ranks in byte order, from 1 without gaps."""
+    names = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("holders"))
+    # The sort deals names out by range; a part's ranks start after those before it.
+    names = names.orderBy(column).withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    names = names.withColumn("part", F.shiftright("place", 33))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = names.groupBy("part").agg(F.count("*").alias("n"))
+    parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    place = F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    ranks = names.join(F.broadcast(parts), "part").select(
+        column, "holders", (F.col("start") + place + 1).alias("rank")
+    )
+    if names.count() <= SENT_GROUPS:
+        ranked = rows.join(F.broadcast(ranks), column, "left")
+    else:
+        ranked = join_group_facts(rows, ranks, column, "holders")
+    return ranked.withColumn(column, F.col("rank")).select(rows.columns)
 
 
 def _split(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -105,26 +125,32 @@ def kd_tree_shards(
 ) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every document.
 
-    ``dimensions`` are numeric columns, by default the text's length, source and
-    language.  Unless ``shards`` is given, their number follows from
+    ``dimensions`` are columns of numbers or names, by default the text's length,
+    source and language.  Unless ``shards`` is given, their number follows from
     ``target_bytes``.  ``size`` is the text's UTF-8 bytes and one.
     """
     shared_dir(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     dimensions = dimensions or {
         "length": F.log2(F.octet_length(text) + 1.0),
-        "source": text_order(F.col("source")),
-        "lang": text_order(F.col("lang")),
+        "source": F.col("source").cast("string"),
+        "lang": F.col("lang").cast("string"),
     }
+    axes = [f"x{d}" for d in range(len(dimensions))]
     raw = docs.select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.pmod(F.xxhash64("doc_id"), F.lit(1 << TIE_BITS)).alias("tie"),
-        F.array(*(F.coalesce(x.cast("double"), F.lit(0.0)) for x in dimensions.values())).alias("x"),
         # Stored, as joins by a constant would not be joins by key.
         F.lit(0).alias("shard"),
+        *(x.alias(axis) for axis, x in zip(axes, dimensions.values())),
     ).checkpoint()
+    for axis in axes:
+        if isinstance(raw.schema[axis].dataType, StringType):
+            raw = rank_names(raw, axis)
+    place = F.array(*(F.coalesce(F.col(axis).cast("double"), F.lit(0.0)) for axis in axes))
+    raw = raw.withColumn("x", place).drop(*axes)
     count = range(len(dimensions))
     total, *ends = raw.agg(
         F.sum("size"), *(f(F.col("x")[d]) for d in count for f in (F.min, F.max))
