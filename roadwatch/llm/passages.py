@@ -35,6 +35,9 @@ _BLOCK = 1 << 18
 #: An anchor is crowded when at least so many different stretches around it are
 #: among the one in ``2 ** _SAMPLE_BITS`` counted: from about 500 in all.
 _SAMPLE_BITS, _CROWD = 5, 16
+#: Crowded anchors are marked in a filter of so many bits (as a power of 2), by the
+#: low bits of their hash.  An anchor marked by mistake gives the same result.
+_FILTER_BITS = 25
 #: Rows that a task holds before it passes them on.
 _HELD_ROWS = 1 << 20
 _LOW = np.uint64((1 << 20) - 1)
@@ -124,10 +127,10 @@ def stretches(hasher: Hasher, units: np.ndarray, length: int, anchor: int) -> It
 def _crowded_anchors(
     docs: DataFrame, units: Callable[[Hasher, bytes], np.ndarray], length: int, anchor: int
 ) -> np.ndarray:
-    """The keys of the crowded anchors, sorted.
+    """The filter of the crowded anchors, in words of 64 bits; empty if there are none.
 
     Stretches are counted by a sample of their hashes, so one with many copies
-    counts once, and there is at most one key for some hundred stretches.
+    counts once.  The filter's size does not depend on the documents.
     """
 
     def sample(batches):
@@ -141,8 +144,15 @@ def _crowded_anchors(
             yield pd.DataFrame({"key": key, "content": content})
 
     counted = docs.select("text").mapInPandas(sample, "key long, content long").distinct()
-    crowded = counted.groupBy("key").count().where(F.col("count") >= _CROWD).select("key").toPandas()
-    return np.sort(crowded["key"].to_numpy(np.int64).view(np.uint64))
+    crowded = counted.groupBy("key").count().where(F.col("count") >= _CROWD)
+    slots = crowded.select(F.col("key").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1)).alias("slot"))
+    marks = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(slot & 63 AS int)))").alias("bits")
+    )
+    marks = marks.toPandas()
+    words = np.zeros(1 << _FILTER_BITS - 6 if len(marks) else 0, np.int64)
+    words[marks["word"]] = marks["bits"]
+    return words.view(np.uint64)
 
 
 def _spread(hasher: Hasher, units: np.ndarray, length: int, crowded: np.ndarray, found: tuple) -> tuple:
@@ -150,7 +160,8 @@ def _spread(hasher: Hasher, units: np.ndarray, length: int, crowded: np.ndarray,
     key, content, at, first, last = found
     if not len(crowded):
         return found
-    many = crowded[np.minimum(np.searchsorted(crowded, key), len(crowded) - 1)] == key
+    slot = key & np.uint64((1 << _FILTER_BITS) - 1)
+    many = (crowded[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
     if not many.any():
         return found
     count = (last - first + 1)[many]
