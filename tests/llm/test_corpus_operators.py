@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions on small made-up texts."""
 
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -77,38 +78,39 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def operators():
+def pack(docs):
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return {
-        "exact": lambda d: exact_dedup.exact_duplicates(d, digest=True),
-        "near": near_dedup.near_duplicates,
-        "words": repeated_words.remove_known_words,
-        "bytes": repeated_bytes.remove_repeated_bytes,
-        "mix": mixing.mix_documents,
-        "shards": lambda d: sharding.kd_tree_shards(d, shards=3),
-        "pack": lambda d: packing.pack_documents(d, tokenizer_file).where("start = 0"),
-        "rules": lambda d: d.select(
-            quality_rules.quality_verdict(quality_rules.train_line_model(d), F.col("text"))
-        ),
-        "language": lambda d: d.select(
-            language_id.identify_language(language_id.train_context_trees(d), F.col("text"))
-        ),
-        "classifier": lambda d: d.select(
-            quality_classifier.quality_score(
-                quality_classifier.fit_quality_model(
-                    d, d.select("doc_id", (F.col("doc_id") % 2).alias("label"))
-                ),
-                F.col("text"),
-            )
-        ),
-    }
-
-
-@pytest.mark.parametrize("name", list(operators()))
+    return packing.pack_documents(docs, tokenizer_file).where("start = 0")
+
+
+def classify(docs):
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("label"))
+    model = quality_classifier.fit_quality_model(docs, labels)
+    return docs.select(quality_classifier.quality_score(model, F.col("text")))
+
+
+OPERATORS = {
+    "exact": lambda d: exact_dedup.exact_duplicates(d, digest=True),
+    "near": near_dedup.near_duplicates,
+    "words": repeated_words.remove_known_words,
+    "bytes": repeated_bytes.remove_repeated_bytes,
+    "mix": mixing.mix_documents,
+    "shards": lambda d: sharding.kd_tree_shards(d, shards=3),
+    "pack": pack,
+    "rules": lambda d: d.select(
+        quality_rules.quality_verdict(quality_rules.train_line_model(d), F.col("text"))
+    ),
+    "language": lambda d: d.select(
+        language_id.identify_language(language_id.train_context_trees(d), F.col("text"))
+    ),
+    "classifier": classify,
+}
+
+
+@pytest.mark.parametrize("name", list(OPERATORS))
 def test_every_row_of_an_odd_table_is_answered(docs, empty, name):
-    operator = operators()[name]
-    assert operator(docs).count() == len(TEXTS) + 2
-    assert operator(empty).count() == 0
+    assert OPERATORS[name](docs).count() == len(TEXTS) + 2
+    assert OPERATORS[name](empty).count() == 0
 
 
 def test_exact_duplicates(docs):
@@ -261,12 +263,46 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
 def test_a_language_with_few_documents_keeps_its_contexts(spark):
     rows = [(prose(30, "abcde"), "one") for _ in range(300)] + [(prose(30, "abxyz"), "two") for _ in range(6)]
     made = spark.createDataFrame(rows, "text string, lang string")
-    trees = language_id.train_context_trees(made, max_contexts=60, max_grams=400)
+    trees = language_id.train_context_trees(made)
     new = spark.createDataFrame([(prose(30, "abxyz"),) for _ in range(20)], "text string")
     found = new.select(language_id.identify_language(trees, F.col("text")).alias("f"))
     assert found.where("f.lang_pred = 'two'").count() == 20
 
 
+def plain_code_length(counts, data, end, depth=3):
+    """A byte's probability after its context, from counts of every context's bytes:
+    an escape leaves the bytes known here out of the shorter context."""
+    if depth < 0:
+        return {byte: 1 / 256 for byte in range(256)}
+    lower = plain_code_length(counts, data, end, depth - 1)
+    seen = counts.get(data[end - depth : end])
+    if not seen:
+        return lower
+    total, left = sum(seen.values()) + len(seen), sum(p for byte, p in lower.items() if byte not in seen)
+    return {
+        byte: seen[byte] / total if byte in seen else len(seen) / total * p / left for byte, p in lower.items()
+    }
+
+
+def test_code_lengths_equal_those_of_plain_trees(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "_BLOCK", 50)
+    learned = [prose(25, "abcdé") for _ in range(4)]
+    made = spark.createDataFrame([(text, "one") for text in learned], "text string, lang string")
+    trees = language_id.train_context_trees(made)
+    counts = {}
+    for text in learned:
+        data = b"\n\n\n" + text.encode()
+        for end in range(3, len(data)):
+            for depth in range(4):
+                seen = counts.setdefault(data[end - depth : end], {})
+                seen[data[end]] = seen.get(data[end], 0) + 1
+    texts = [prose(12, "abcdéxy"), "", "A", prose(40, "abc")]
+    for text, found in zip(texts, language_id.text_lengths(trees, texts)):
+        data = b"\n\n\n" + text.lower().encode()
+        want = sum(-math.log2(plain_code_length(counts, data, end)[data[end]]) for end in range(3, len(data)))
+        assert found[0] == pytest.approx(want, rel=1e-5)
+
+
 def test_rules_reject_symbols_and_keep_prose(spark):
     texts = [(i, "\n".join(prose(15) for _ in range(8))) for i in range(40)]
     texts += [(i, "\n".join(prose(15).replace(" ", "$$$ ") for _ in range(8))) for i in range(40, 60)]
@@ -299,6 +335,17 @@ def test_shards_are_even_and_slots_gapless(spark):
         assert slots == list(range(len(slots)))
 
 
+@pytest.mark.parametrize("sent", [1000, 1])
+def test_shards_tell_similar_sources_apart(spark, monkeypatch, sent):
+    monkeypatch.setattr(sharding, "SENT_GROUPS", sent)
+    names = ["src3", "src7", "src12", "https://a.example", "https://b.example", None, "src31", "x"]
+    rows = [(at, "same text", "en", names[at % 8]) for at in range(400)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = sharding.kd_tree_shards(made, shards=8).join(made, "doc_id").groupBy("shard")
+    found = found.agg(F.collect_set(F.coalesce("source", F.lit("none"))).alias("names")).collect()
+    assert len(found) == 8 and all(len(row.names) == 1 for row in found)
+
+
 def test_mixing_meets_named_targets(spark):
     made = table(spark, [(i, prose(20)) for i in range(900)])
     targets = {"source": {"s0": 0.6, "s1": 0.3, "s2": 0.1}, "lang": 1.0, "topic": 1.0}
