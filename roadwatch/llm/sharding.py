@@ -150,7 +150,7 @@ def kd_tree_shards(
         if isinstance(raw.schema[axis].dataType, StringType):
             raw = rank_names(raw, axis)
     place = F.array(*(F.coalesce(F.col(axis).cast("double"), F.lit(0.0)) for axis in axes))
-    raw = raw.withColumn("x", place).drop(*axes)
+    raw = raw.withColumn("x", place).drop(*axes).checkpoint()
     count = range(len(dimensions))
     total, *ends = raw.agg(
         F.sum("size"), *(f(F.col("x")[d]) for d in count for f in (F.min, F.max))
