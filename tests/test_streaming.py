@@ -160,6 +160,26 @@ def test_sessions_within_the_gap_are_merged():
     assert merge_sessions(np.array(rows[:2]), 89).tolist() == [rows[1], rows[0]]
 
 
+@pytest.mark.parametrize("name", ["avgspeedfines", jobs.WINDOW_RULE_AVG_SPEED_FINES, "accidents"])
+def test_the_number_of_states_does_not_grow_with_the_vehicles(spark, scratch, monkeypatch, name):
+    monkeypatch.setattr(jobs.with_part, "__defaults__", (2,))
+    landing, job, out = (os.path.join(scratch, part) for part in ("landing", "job", "out"))
+    # Made-up traffic: each vehicle passes the zone and then stands still for 90 seconds.
+    passes = [f"{at},{vid},70,0,1,0,{seg},{pos}" for vid in range(40)
+              for at, seg, pos in ((1000, 52, 275000), (1030, 56, 300000))]
+    stops = [f"{at},{vid},0,0,1,0,60,320000" for vid in range(40) for at in (1040, 1070, 1100, 1130)]
+    _land(landing, [passes[::2] + [line for line in stops if line < "1080"],
+                    passes[1::2] + [line for line in stops if line >= "1080"]])
+    jobs.run_ingest(spark, landing, job)
+    [query] = jobs.start_results(spark, job, [name], out, live=False)
+    query.awaitTermination()
+    assert 0 < query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] <= 2
+    paths = jobs.run_stream_job(spark, landing, job, out, results=[name], finish=True)
+    ddl = ACCIDENT_DDL if name == "accidents" else AVG_SPEED_FINE_DDL
+    found = read_csv(spark, paths[name], ddl).collect()
+    assert sorted(r.vid for r in found) == list(range(40))
+
+
 def test_arrival_order_alerts_never_call_a_report_late(spark, scratch):
     stop = "{},31,0,2,1,1,10,53000"
     landing = os.path.join(scratch, "landing")
