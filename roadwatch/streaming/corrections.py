@@ -36,8 +36,10 @@ from roadwatch.schema import (
 from roadwatch.sources.storage import exists, make_folder, move
 from roadwatch.streaming import state as st
 from roadwatch.streaming.arrivals import UPLOADS_SCHEMA
-from roadwatch.streaming.jobs import DISK_STATE, STATE_STORE, read_bronze
+from roadwatch.streaming.jobs import DISK_STATE, STATE_STORE, read_bronze, with_part
 
+#: More states than the other streams have, as these keep all they ever held.
+CHANGE_PARTS = 8192
 CHANGES = "arrival long, result string, csv_line string, change long"
 
 
@@ -63,8 +65,8 @@ def change_stream(reports: DataFrame) -> DataFrame:
     )
     # One state function for both, as a query can hold only one of its kind.
     changes = (
-        sessions.unionByName(stops, allowMissingColumns=True)
-        .groupBy(*st.CHANGE_KEY)
+        with_part(sessions.unionByName(stops, allowMissingColumns=True), st.CHANGE_KEY, CHANGE_PARTS)
+        .groupBy("part")
         .applyInPandasWithState(
             st.change_step(SESSION_GAP_S, STOP_REPORTS, STOP_SPAN_S),
             st.CHANGE_OUTPUT,
