@@ -55,6 +55,26 @@ def test_sessions_merge_across_batches_at_exact_gap(spark, scratch):
     assert got["avgspeedfines"] == [(30, 150, 11, 0, 0, 399.6666)]
 
 
+def test_the_end_of_input_is_taken_with_the_last_uploads(spark, scratch):
+    got = _run(spark, scratch, [["30,22,70,0,1,0,52,275000", "60,22,70,0,1,0,56,300000"]])
+    assert [r[2] for r in got["avgspeedfines"]] == [22]
+    # One micro-batch reads the reports and the marker, the next one closes the session.
+    commits = os.listdir(os.path.join(scratch, "job", "checkpoints", "avgspeedfines", "commits"))
+    assert sorted(name for name in commits if name.isdigit()) == ["0", "1"]
+
+
+def test_looking_up_the_uploads_of_a_batch_takes_few_tasks(spark, scratch):
+    landing, job = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    _land(landing, [[f"{at},22,70,0,1,0,52,275000"] for at in range(80)])
+    most, tracker = 4 * spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    query = jobs.start_ingest(spark, landing, job, live=False)
+    query.awaitTermination()
+    stages = [tracker.getStageInfo(stage) for run in tracker.getJobIdsForGroup(str(query.runId))
+              for stage in tracker.getJobInfo(run).stageIds]
+    tasks = [stage.numTasks for stage in stages if stage]
+    assert tasks and max(tasks) <= most
+
+
 def test_late_zone_reports_are_dropped(spark, scratch):
     got = _run(spark, scratch, [
         ["1000,98,70,5,1,0,53,280000"],
