@@ -120,3 +120,17 @@ def test_quarantine_of_an_empty_table_and_its_columns(spark, scratch):
     ingest.write_ingest(spark.createDataFrame([(7, 3, 2, BAD[0]), (8, 3, 3, GOOD[0][0])], schema), target)
     assert [tuple(r) for r in ingest.read_quarantine(spark, target).collect()] == [(7, 3, 2, BAD[0])]
     assert ingest.read_ingested_reports(spark, target).count() == 1
+
+
+def test_the_ingest_table_splits_each_line_once(spark):
+    lines = spark.createDataFrame(
+        [(1, 1, 1, "1,2,3,4,5,6,7,8,more"), (2, 1, 2, "1,2"), (3, 1, 3, None)],
+        "line_id long, file_id long, line_no int, line string",
+    )
+    rows = ingest.ingest_rows(lines)
+    assert [tuple(r)[3:] for r in rows.orderBy("line_id").collect()] == [
+        (None, False, 1, 2, 3, 4, 5, 6, 7, 8, False),
+        ("1,2", False, *[None] * 8, True),
+        (None, False, *[None] * 8, True),
+    ]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
