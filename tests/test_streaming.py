@@ -75,6 +75,23 @@ def test_looking_up_the_uploads_of_a_batch_takes_few_tasks(spark, scratch):
     assert tasks and max(tasks) <= most
 
 
+def test_more_shuffle_tasks_do_not_spread_the_states_further(spark, scratch):
+    landing, job = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    _land(landing, [["30,22,70,0,1,0,52,275000", "60,22,0,0,1,0,56,300000"]])
+    jobs.run_ingest(spark, landing, job)
+    before = spark.conf.get(jobs.SHUFFLE_TASKS)
+    spark.conf.set(jobs.SHUFFLE_TASKS, 60)
+    try:
+        started = jobs.start_results(spark, job, ["avgspeedfines", "accidents"], os.path.join(scratch, "out"), live=False)
+        for query in started:
+            query.awaitTermination()
+        assert spark.conf.get(jobs.SHUFFLE_TASKS) == "60"
+    finally:
+        spark.conf.set(jobs.SHUFFLE_TASKS, before)
+    states = [query.recentProgress[0].stateOperators[0].numShufflePartitions for query in started]
+    assert states == [jobs.STATE_TASKS] * 2
+
+
 def test_late_zone_reports_are_dropped(spark, scratch):
     got = _run(spark, scratch, [
         ["1000,98,70,5,1,0,53,280000"],
