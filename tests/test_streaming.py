@@ -1,5 +1,6 @@
 """Result streams over hand-built uploads."""
 
+import glob
 import os
 import random
 import time
@@ -75,6 +76,20 @@ def test_looking_up_the_uploads_of_a_batch_takes_few_tasks(spark, scratch):
     assert tasks and max(tasks) <= most
 
 
+def test_small_uploads_share_tasks_and_files(spark, scratch):
+    landing, job = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    _land(landing, [[f"{at},22,70,0,1,0,52,275000"] for at in range(80)])
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        bronze = jobs.run_ingest(spark, landing, job)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert spark.read.parquet(bronze).count() == 80
+    stored = glob.glob(os.path.join(job, "staged", "*", "rows", "part-*"))
+    assert 0 < len(stored) <= 4 * spark.sparkContext.defaultParallelism < 80
+
+
 def test_more_shuffle_tasks_do_not_spread_the_states_further(spark, scratch):
     landing, job = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
     _land(landing, [["30,22,70,0,1,0,52,275000", "60,22,0,0,1,0,56,300000"]])
